@@ -136,3 +136,10 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     posts = tables.read_table(spark, data_dir, "posts")
     latest = tables.latest_posts(posts, [c for c in posts.columns])
     return latest.orderBy("tweet_id").limit(n).select(*posts.columns)
+
+
+def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of post length in LDA tokens."""
+    from textmill.operators import sketches
+    lengths = lda_tokens(spark, data_dir).select(F.size("tokens").cast("long").alias("n"))
+    return sketches.approx_quantiles(lengths, "n")

@@ -135,3 +135,16 @@ def scraped_entity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("outcome") == "other").alias("other"),
     )
 
+
+
+def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct entities and exact occurrences per kind, in one pass."""
+    from textmill.operators import sketches
+    return sketches.approx_distinct(E.tagged_entities(tables.corpus(spark, data_dir)))
+
+
+def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags above 1% of all hashtag occurrences, with bounded-error counts."""
+    from textmill.operators import sketches
+    tags = E.tagged_entities(tables.corpus(spark, data_dir), kinds=["hashtag"]).select(F.col("entity").alias("item"))
+    return sketches.heavy_hitters(tags).select(F.col("item").alias("hashtag"), "estimate")

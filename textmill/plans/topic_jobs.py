@@ -205,3 +205,52 @@ def lda_topic_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     coh = TP.coherence_cv(fit.tokens, top).select("model_coherence").limit(1).scalar()
     bound = TP.word_bound(fit.model, fit.counts)
     return top.select("topic", "rank", "term", "weight", coh.alias("coherence"), F.lit(bound).alias("word_bound"))
+
+
+TUNING_TOPICS = [5, 6, 7, 8]
+TUNING_ALPHAS = ["0.01", "0.31", "0.61", "0.91", "symmetric", "asymmetric"]
+TUNING_BETAS = ["0.01", "0.31", "0.61", "0.91", "symmetric"]
+TUNING_ITERATIONS = 20
+
+
+def lda_tuning_job(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                   topics=TUNING_TOPICS, alphas=TUNING_ALPHAS, betas=TUNING_BETAS,
+                   max_iter: int = TUNING_ITERATIONS, parallel: int = 4) -> DataFrame:
+    """Fit LDA over the grid of topic counts and priors (seed 100 each), score
+    every fit by c_v coherence, write the results as a headed CSV, read them
+    back with an explicit schema and rank them.
+
+    All fits share one cached corpus and run as concurrent Spark jobs; the
+    coherence of all models comes from a single pass over the tokens.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    out = output_dir or run_dir(spark, "lda_tuning_job")
+    base = lda_fit(spark, data_dir)
+    counts = base.counts.cache()
+    grid = [(k, a, b) for k in topics for a in alphas for b in betas]
+
+    def one(i_point):
+        i, (k, a, b) = i_point
+        model = TP.fit_lda(counts, k, a, b, LDA_SEED, max_iter)
+        phi = TP.topic_term_table(model, base.vocab)
+        top = TP.top_terms(phi, 20).select(F.lit(i).alias("model"), "topic", "term")
+        return top.toPandas()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        tops = list(pool.map(one, enumerate(grid)))
+    import pandas as pd
+    words = spark.createDataFrame(pd.concat(tops, ignore_index=True), "model int, topic int, term string")
+    coh = TP.coherence_cv(base.tokens, words).select("model", "model_coherence").distinct()
+    labels = spark.createDataFrame([(i, k, a, b) for i, (k, a, b) in enumerate(grid)],
+                                   "model int, topics int, alpha string, beta string")
+    results = labels.join(coh, "model").select(
+        F.lit("100% Corpus").alias("validation_set"), "topics", "alpha", "beta",
+        F.col("model_coherence").alias("coherence"))
+    csv_dir = os.path.join(out, "lda_tuning_results")
+    results.coalesce(1).write.mode("overwrite").option("header", True).csv(csv_dir)
+    back = (spark.read.schema("validation_set string, topics int, alpha string, beta string, coherence double")
+            .option("header", True).csv(csv_dir))
+    from pyspark.sql import Window
+    w = Window.orderBy(F.desc("coherence"), "topics", "alpha", "beta")
+    return back.select(F.row_number().over(w).cast("int").alias("rank"), "*")

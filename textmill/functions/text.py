@@ -35,16 +35,22 @@ def expand_contractions(col: Column, forms: dict[str, str]) -> Column:
     """Replace each whole word (a run of letters and apostrophes) found in ``forms``.
 
     Matching ignores case and reads U+2019 as an apostrophe; the expansion is
-    inserted exactly as stored.  One anchored replacement per form keeps the
-    work inside the JVM; ``forms`` is a bounded lexicon.
+    inserted exactly as stored.  The text is cut once into alternating word
+    and non-word runs, each word is looked up in a literal map (a bounded
+    lexicon), and the runs are joined again: one regex pass per document
+    whatever the number of forms, all inside the JVM.
     """
-    word_char = "[\\p{L}'\\x{2019}]"
-    out = col
-    for form in sorted(forms, key=lambda f: (-len(f), f)):
-        body = "".join("['\\x{2019}]" if c in "'’" else P.quote(c) for c in form)
-        pattern = f"(?i)(?<!{word_char}){body}(?!{word_char})"
-        out = _re(out, pattern, P.quote_replacement(forms[form]))
-    return out
+    if not forms:
+        return col
+    word = "[\\p{L}'\\x{2019}]"
+    runs = F.regexp_extract_all(col, F.lit(f"({word}+|[^'\\x{{2019}}\\p{{L}}]+)"), 1)
+    lowered: dict[str, str] = {}
+    for form in sorted(forms, reverse=True):
+        lowered[form.lower()] = forms[form]
+    table = F.create_map(*[F.lit(x) for k in sorted(lowered) for x in (k, lowered[k])])
+    key = lambda r: F.lower(F.replace(r, F.lit("\u2019"), F.lit("'")))
+    swapped = F.transform(runs, lambda r: F.coalesce(F.try_element_at(table, key(r)), r))
+    return F.array_join(swapped, "")
 
 
 def lowercase(col: Column) -> Column:

@@ -91,23 +91,58 @@ def cluster_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_topic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster the posts into 6 groups and publish each cluster's 200 heaviest
-    centroid terms.  Writes the labels and the cluster shares under ``output_dir``."""
+    centroid terms.
+
+    Writes under ``output_dir``: ``labels`` (each post's cluster), ``shares``
+    (cluster sizes and percentages) and ``model`` (centroids, vocabulary with
+    idf, and k) for labelling new posts later.
+    """
     fit = kmeans_fit(spark, data_dir)
     out = output_dir or run_dir(spark, "kmeans_topic_job")
     fit.labels.write.mode("overwrite").parquet(os.path.join(out, "labels"))
     K.cluster_shares(fit.labels).write.mode("overwrite").parquet(os.path.join(out, "shares"))
+    save_kmeans_model(spark, data_dir, os.path.join(out, "model"))
     return K.top_centroid_terms(fit.centroids, 200)
 
 
-def save_kmeans_model(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    """Save centroids, vocabulary and idf of the 6-cluster fit for later labelling."""
-    fit = kmeans_fit(spark, data_dir)
+@dataclass
+class SavedKmeans:
+    """A fitted k-means model as tables: the vocabulary with idf and the centroids."""
+
+    idf: DataFrame        # (term, idf)
+    centroids: DataFrame  # (cluster, term, weight)
+    k: int
+
+
+def save_kmeans_model(spark: SparkSession, data_dir: str, output_dir: str,
+                      k: int = KMEANS_K, seed: int = KMEANS_SEED) -> str:
+    """Save centroids, vocabulary with idf, and k of the fit for later labelling."""
+    fit = kmeans_fit(spark, data_dir, k, seed)
     space = tfidf_space(spark, data_dir)
-    fit.centroids.select("cluster", "term", "weight").write.mode("overwrite").parquet(os.path.join(output_dir, "centroids"))
-    space.idf.write.mode("overwrite").parquet(os.path.join(output_dir, "idf"))
+    fit.centroids.select("cluster", "term", "weight").write.mode("overwrite").parquet(
+        os.path.join(output_dir, "centroids"))
+    space.idf.select("term", "idf").write.mode("overwrite").parquet(os.path.join(output_dir, "idf"))
+    spark.createDataFrame([(k, seed)], "k int, seed int").write.mode("overwrite").parquet(
+        os.path.join(output_dir, "meta"))
     return output_dir
 
 
+def load_kmeans_model(spark: SparkSession, model_dir: str) -> SavedKmeans:
+    meta = spark.read.parquet(os.path.join(model_dir, "meta")).first()
+    return SavedKmeans(spark.read.parquet(os.path.join(model_dir, "idf")),
+                       spark.read.parquet(os.path.join(model_dir, "centroids")), int(meta.k))
+
+
+def label_with_model(corpus: DataFrame, model: SavedKmeans, lex: C.Lexicons) -> DataFrame:
+    """``(doc_id, cluster, distance)``: each post of ``corpus`` ``(doc_id, text)``
+    cleaned with the k-means profile, weighted with the model's idf (unknown
+    terms ignored), scaled to unit length and put in the nearest cluster."""
+    clean = C.cleaned(corpus, "kmeans", lex)
+    tokens = clean.select("doc_id", V.tfidf_tokens(F.col("clean_text"), lex.stop_extended).alias("tokens"))
+    weights = V.tfidf(tokens, model.idf)
+    return K.nearest_centroids(weights, tokens.select("doc_id"), model.centroids, model.k)
+
+
 _MB: dict[tuple, tuple] = {}
 
 

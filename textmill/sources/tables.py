@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 # Upper bound on rows of a lexicon that may be broadcast or inlined.
 LEXICON_ROW_LIMIT = 200_000
@@ -21,6 +22,21 @@ POST_COLUMNS = [
     "favorites", "mentions", "hashtags", "geo", "collected_at",
 ]
 
+# The posts table as the scraper lands it (streaming sources need it up front).
+POSTS_SCHEMA = StructType([
+    StructField("tweet_id", LongType()),
+    StructField("author_id", LongType()),
+    StructField("link", StringType()),
+    StructField("content", StringType()),
+    StructField("posted_at", TimestampType()),
+    StructField("retweets", LongType()),
+    StructField("favorites", LongType()),
+    StructField("mentions", StringType()),
+    StructField("hashtags", StringType()),
+    StructField("geo", StringType()),
+    StructField("collected_at", TimestampType()),
+])
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))

@@ -148,3 +148,94 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     from textmill.operators import sketches
     tags = E.tagged_entities(tables.corpus(spark, data_dir), kinds=["hashtag"]).select(F.col("entity").alias("item"))
     return sketches.heavy_hitters(tags).select(F.col("item").alias("hashtag"), "estimate")
+
+
+# Reference SQL (DuckDB dialect; each table registered as a view under its
+# name) stating what the entity queries return.  The regular expressions are
+# written for RE2, which has no look-behind: the '@' of every 'RT' + white
+# space + '@' is swapped for U+E000 before mentions are matched, so such a
+# handle cannot start a mention.
+_SQL_WS_CHARS = (r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                 r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+_SQL_WS = f"[{_SQL_WS_CHARS}]"
+_SQL_NOT_WS = f"[^{_SQL_WS_CHARS}]"
+_SQL_NAME = "[A-Za-z][A-Za-z0-9_-]+"
+_SQL_WEB = f"(https?://{_SQL_NOT_WS}+|www\\.{_SQL_NOT_WS}+)"
+_SQL_SHORT = f"(bit[^\\n]ly/{_SQL_NOT_WS}+)"
+_SQL_PICTURE = "(pic[^\\n]twitter[^\\n]com/[a-zA-Z0-9]+)"
+_SQL_UNLINKED = (f"regexp_replace(regexp_replace(regexp_replace(text, '{_SQL_WEB}', '', 'g'), "
+                 f"'{_SQL_SHORT}', '', 'g'), '{_SQL_PICTURE}', '', 'g')")
+
+_SQL_ENTITY_ARRAYS = f"""
+WITH corpus AS (
+  SELECT tweet_id AS doc_id, content AS text, posted_at FROM posts
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1
+), unlinked AS (
+  SELECT doc_id, text, posted_at, {_SQL_UNLINKED} AS bare FROM corpus
+), arrays AS (
+  SELECT doc_id, posted_at,
+    regexp_extract(text, 'RT{_SQL_WS}(@{_SQL_WS}?{_SQL_NAME})', 1) AS retweet,
+    regexp_extract_all(regexp_replace(bare, '(RT{_SQL_WS})@', '\\1' || chr(57344), 'g'),
+                       '(@{_SQL_WS}?{_SQL_NAME})[^.]', 1) AS mention,
+    regexp_extract_all(bare, '(#{_SQL_WS}?{_SQL_NAME})', 1) AS hashtag,
+    list_concat(regexp_extract_all(text, '{_SQL_WEB}', 1), regexp_extract_all(text, '{_SQL_SHORT}', 1)) AS link,
+    regexp_extract_all(text, '{_SQL_PICTURE}', 1) AS picture
+  FROM unlinked WHERE text IS NOT NULL
+)"""
+
+
+def _sql_listed(kind: str) -> str:
+    return (_SQL_ENTITY_ARRAYS + f"""
+SELECT doc_id, CAST(unnest(generate_series(1, len({kind}))) AS INTEGER) AS ordinal,
+       unnest({kind}) AS entity
+FROM arrays WHERE len({kind}) > 0""")
+
+
+RETWEETS_SQL = _SQL_ENTITY_ARRAYS + """
+SELECT doc_id, retweet AS entity FROM arrays WHERE retweet <> ''"""
+MENTIONS_SQL = _sql_listed("mention")
+HASHTAGS_SQL = _sql_listed("hashtag")
+LINKS_SQL = _sql_listed("link")
+PICTURES_SQL = _sql_listed("picture")
+
+_SQL_OCCURRENCES = """, occurrences AS (
+  SELECT 'retweet' AS kind, retweet AS entity, posted_at FROM arrays WHERE retweet <> ''
+  UNION ALL SELECT 'mention', unnest(mention), posted_at FROM arrays
+  UNION ALL SELECT 'hashtag', unnest(hashtag), posted_at FROM arrays
+  UNION ALL SELECT 'link', unnest(link), posted_at FROM arrays
+  UNION ALL SELECT 'picture', unnest(picture), posted_at FROM arrays
+)"""
+
+ENTITY_REPORT_SQL = _SQL_ENTITY_ARRAYS + _SQL_OCCURRENCES + """, frequencies AS (
+  SELECT kind, entity, count(*) AS frequency FROM occurrences GROUP BY kind, entity
+), totals AS (
+  SELECT k.kind, coalesce(sum(f.frequency), 0) AS kind_total
+  FROM (VALUES ('retweet'), ('mention'), ('hashtag'), ('link'), ('picture')) k(kind)
+  LEFT JOIN frequencies f ON f.kind = k.kind GROUP BY k.kind
+), ranked AS (
+  SELECT kind, entity, frequency,
+         row_number() OVER (PARTITION BY kind ORDER BY frequency DESC, entity ASC) AS rank
+  FROM frequencies
+)
+SELECT r.kind, CAST(r.rank AS INTEGER) AS rank, r.entity, r.frequency, CAST(t.kind_total AS BIGINT) AS kind_total
+FROM ranked r JOIN totals t ON r.kind = t.kind WHERE r.rank <= 20"""
+
+MONTHLY_TOP_HASHTAGS_SQL = _SQL_ENTITY_ARRAYS + """, tags AS (
+  SELECT CAST(date_trunc('month', posted_at AT TIME ZONE 'UTC') AS DATE) AS month, unnest(hashtag) AS hashtag
+  FROM arrays WHERE posted_at IS NOT NULL
+), counted AS (
+  SELECT month, hashtag, count(*) AS frequency FROM tags GROUP BY month, hashtag
+), ranked AS (
+  SELECT month, hashtag, frequency,
+         row_number() OVER (PARTITION BY month ORDER BY frequency DESC, hashtag ASC) AS rank FROM counted
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, hashtag, frequency FROM ranked WHERE rank <= 10"""
+
+STRIP_LINKS_SQL = f"""
+SELECT tweet_id AS doc_id, {_SQL_UNLINKED.replace('(text,', '(content,')} AS clean_text FROM posts
+QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM posts
+QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1
+ORDER BY tweet_id LIMIT 5"""

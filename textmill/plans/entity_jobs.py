@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions import patterns as P
+from textmill.functions.times import utc_month
 from textmill.operators import entities as E
 from textmill.session import run_dir
 from textmill.sources import tables
@@ -69,7 +70,7 @@ def entity_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_top_hashtags(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most used hashtags of each UTC posting month."""
     docs = tables.corpus(spark, data_dir, ["posted_at"]).where(F.col("posted_at").isNotNull())
-    docs = docs.withColumn("month", F.trunc(F.to_date("posted_at"), "month"))
+    docs = docs.withColumn("month", utc_month(F.col("posted_at")))
     tags = E.tagged_entities(docs, extra=["month"], kinds=["hashtag"])
     freq = tags.groupBy("month", F.col("entity").alias("hashtag")).agg(F.count(F.lit(1)).alias("frequency"))
     top = E.top_per_group(freq, ["month"], [F.desc("frequency"), F.asc("hashtag")], n)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.operators.entities import top_per_group
+from textmill.session import materialize
 
 
 def _ngrams(tokens: Column, n: int) -> Column:
@@ -20,40 +21,58 @@ def _ngrams(tokens: Column, n: int) -> Column:
     return F.filter(grams, lambda g: g[f"w{n}"].isNotNull())
 
 
-def unigram_counts(tokens: DataFrame) -> DataFrame:
-    """``(w, c)`` over all tokens of ``(doc_id, tokens)``."""
-    return tokens.select(F.explode("tokens").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("c"))
-
-
-def token_count(unigrams: DataFrame) -> DataFrame:
-    """One row ``(N)``: total tokens (used as a scalar subquery)."""
-    return unigrams.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("N"))
-
-
 def ngram_counts(tokens: DataFrame, n: int) -> DataFrame:
     cols = [f"w{k + 1}" for k in range(n)]
     grams = tokens.select(F.explode(_ngrams(F.col("tokens"), n)).alias("g")).select("g.*")
     return grams.groupBy(*cols).agg(F.count(F.lit(1)).alias("frequency"))
 
 
+def gram_table(tokens: DataFrame, *ns: int) -> DataFrame:
+    """``(n, w1..wm, frequency)``: unigram counts (n = 1) and the counts of each
+    n-gram length in ``ns`` (m = the longest; unused words are null), from one
+    scan of the tokens and one aggregation, written once to the shared folder
+    so every score can read it without recomputing the tokens."""
+    m = max(ns)
+    cols = [f"w{k + 1}" for k in range(m)]
+    none = F.lit(None).cast("string")
+    parts = [F.transform(F.col("tokens"), lambda x: F.struct(
+        F.lit(1).alias("n"), x.alias("w1"), *[none.alias(c) for c in cols[1:]]))]
+    def widen(n):
+        return lambda g: F.struct(F.lit(n).alias("n"),
+                                  *[g[c].alias(c) if k < n else none.alias(c) for k, c in enumerate(cols)])
+
+    for n in ns:
+        parts.append(F.transform(_ngrams(F.col("tokens"), n), widen(n)))
+    grams = tokens.select(F.explode(F.concat(*parts)).alias("g")).select("g.*")
+    return materialize(grams.groupBy("n", *cols).agg(F.count(F.lit(1)).alias("frequency")))
+
+
+def _split(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame, float]:
+    """Unigram counts ``(w, c)``, n-gram counts and the token total of a gram table."""
+    uni = table.where(F.col("n") == 1).select(F.col("w1").alias("w"), F.col("frequency").alias("c"))
+    grams = table.where(F.col("n") == n).select(*[f"w{k + 1}" for k in range(n)], "frequency")
+    total = uni.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("double")).first()[0]
+    return uni, grams, float(total)
+
+
 def _sorted_product(cols: list[Column]) -> Column:
     # Multiply in ascending order so equal multisets give bit-identical products.
     return F.aggregate(F.array_sort(F.array(*[c.cast("double") for c in cols])), F.lit(1.0), lambda a, x: a * x)
 
 
-def ngram_pmi(tokens: DataFrame, n: int, min_count: int = 50) -> DataFrame:
+def ngram_pmi(tokens: DataFrame | None, n: int, min_count: int = 50, table: DataFrame | None = None) -> DataFrame:
     """``(w1..wn, frequency, pmi)`` for n-grams seen at least ``min_count`` times.
 
     pmi = log2(c(w1..wn) * N^(n-1) / prod c(wi)), with N and c(w) counted over
     all tokens before filtering; computed in logarithms, so no overflow.
+    ``table`` is a :func:`gram_table` holding length ``n``, when one is at hand.
     """
     cols = [f"w{k + 1}" for k in range(n)]
-    uni = unigram_counts(tokens)
-    total = token_count(uni)
-    grams = ngram_counts(tokens, n).where(F.col("frequency") >= min_count)
+    uni, grams, total = _split(table if table is not None else gram_table(tokens, n), n)
+    grams = grams.where(F.col("frequency") >= min_count)
     for k, c in enumerate(cols):
         grams = grams.join(uni.select(F.col("w").alias(c), F.col("c").alias(f"c{k + 1}")), c)
-    big_n = total.scalar().cast("double")
+    big_n = F.lit(total)
     logs = (F.log2(F.col("frequency").cast("double")) + (n - 1) * F.log2(big_n)
             - F.log2(_sorted_product([F.col(f"c{k + 1}") for k in range(n)])))
     return grams.select(*cols, "frequency", logs.alias("pmi"))
@@ -68,14 +87,13 @@ def likelihood_ratio_pairs(tokens: DataFrame, stops: list[str], min_count: int =
     ``min_count`` times and both words must have ``min_len``+ characters and
     not be stop words.
     """
-    uni = unigram_counts(tokens)
-    total = token_count(uni)
+    uni, pairs, total = _split(gram_table(tokens, 2), 2)
     ok = lambda c: (F.length(c) >= min_len) & ~c.isin(*stops)
-    pairs = ngram_counts(tokens, 2).where((F.col("frequency") >= min_count) & ok(F.col("w1")) & ok(F.col("w2")))
+    pairs = pairs.where((F.col("frequency") >= min_count) & ok(F.col("w1")) & ok(F.col("w2")))
     pairs = (pairs.join(uni.select(F.col("w").alias("w1"), F.col("c").alias("ca")), "w1")
              .join(uni.select(F.col("w").alias("w2"), F.col("c").alias("cb")), "w2"))
     o11, ca, cb = (F.col(c).cast("double") for c in ("frequency", "ca", "cb"))
-    N = total.scalar().cast("double")
+    N = F.lit(total)
     cells = [
         (o11, ca * cb / N),
         (ca - o11, ca * (N - cb) / N),

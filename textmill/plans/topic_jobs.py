@@ -54,9 +54,9 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filtered_phrases(spark, data_dir, lex, min_count=50):
-    toks = _space_tokens(_clean_lda(spark, data_dir, lex)).cache()
+    grams = PH.gram_table(_space_tokens(_clean_lda(spark, data_dir, lex)), 2, 3)
     tags = tables.lexicon_frame(spark, data_dir, "term_tags", "term", "tag")
-    return PH.filter_phrases(PH.ngram_pmi(toks, 2, min_count), PH.ngram_pmi(toks, 3, min_count),
+    return PH.filter_phrases(PH.ngram_pmi(None, 2, min_count, grams), PH.ngram_pmi(None, 3, min_count, grams),
                              tags, lex.stop_extended)
 
 

@@ -47,6 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df):
+    """``df.checkpoint()`` into the shared folder: computed once, lineage cut,
+    and readable after an executor is lost."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "textmill-runs", job, uuid.uuid4().hex)

@@ -87,7 +87,8 @@ def author_top_entities(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     ents = E.tagged_entities(docs, extra=["author_id"], kinds=["mention", "hashtag"])
     freq = ents.groupBy("author_id", "kind", "entity").agg(F.count(F.lit(1)).alias("frequency"))
     top = E.top_per_group(freq, ["author_id", "kind"], [F.desc("frequency"), F.asc("entity")], n)
-    accounts = tables.read_table(spark, data_dir, "accounts").groupBy("author_id").agg(F.min("handle").alias("handle"))
+    # author_id is the key of accounts: one handle per author, no regrouping needed.
+    accounts = tables.read_table(spark, data_dir, "accounts").select("author_id", "handle")
     return top.join(accounts, "author_id", "left").select(
         "author_id", "handle", "kind", F.col("rank").cast("int"), "entity", "frequency")
 

@@ -39,3 +39,16 @@ def test_preview_rows_matches_sql(spark):
     from textmill.plans import cleaning_jobs
     d = os.path.join(data_root(), "odd")
     assert assert_same(cleaning_jobs.preview_rows(spark, d), J.PREVIEW_ROWS_SQL, d, ordered=True) == 5
+
+
+CLEANING = ["strip_mentions", "drop_stopwords", "strip_punctuation", "collapse_whitespace",
+            "strip_digits", "fold_to_ascii", "expand_contractions"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", CLEANING)
+def test_cleaning_step_matches_sql(spark, folder, name):
+    from textmill.plans import cleaning_jobs
+    d = os.path.join(data_root(), folder)
+    sql = getattr(cleaning_jobs, name.upper() + "_SQL")
+    assert assert_same(getattr(cleaning_jobs, name)(spark, d), sql, d) > 0

@@ -143,3 +143,68 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from textmill.operators import sketches
     lengths = lda_tokens(spark, data_dir).select(F.size("tokens").cast("long").alias("n"))
     return sketches.approx_quantiles(lengths, "n")
+
+
+# Reference SQL (DuckDB dialect; each table registered as a view under its
+# name) stating what single cleaning steps return.  Regular expressions are
+# RE2: it has no look-behind, so an '@' right after 'RT' and white space is
+# swapped for U+E000 while handles are matched, then swapped back.
+_SQL_WS_CHARS = (r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                 r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+_SQL_WS = f"[{_SQL_WS_CHARS}]"
+_SQL_NAME = "[A-Za-z][A-Za-z0-9_-]+"
+_SQL_MARK = "chr(57344)"
+_SQL_CORPUS = """WITH corpus AS (
+  SELECT tweet_id AS doc_id, content AS text FROM posts
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1
+)"""
+
+
+def _sql_marked(expr: str) -> str:
+    return f"regexp_replace({expr}, '(RT{_SQL_WS})@', '\\1' || {_SQL_MARK}, 'g')"
+
+
+def _sql_unmarked(expr: str) -> str:
+    return f"replace({expr}, {_SQL_MARK}, '@')"
+
+
+_SQL_NO_RETWEETS = _sql_unmarked(
+    f"regexp_replace({_sql_marked('text')}, {_SQL_MARK} || '{_SQL_WS}?{_SQL_NAME}', '', 'g')")
+_SQL_NO_MENTIONS = _sql_unmarked(
+    f"regexp_replace({_sql_marked(_SQL_NO_RETWEETS)}, '@{_SQL_WS}?{_SQL_NAME}[^.]', '', 'g')")
+
+STRIP_MENTIONS_SQL = _SQL_CORPUS + f"""
+SELECT doc_id, {_SQL_NO_MENTIONS} AS clean_text FROM corpus"""
+
+DROP_STOPWORDS_SQL = _SQL_CORPUS + """, stops AS (
+  SELECT list(term) AS terms FROM stop_terms WHERE list_name = 'extended'
+)
+SELECT doc_id, array_to_string(list_filter(string_split(text, ' '), lambda p: NOT list_contains(terms, p)), ' ') AS clean_text
+FROM corpus, stops"""
+
+# The LDA punctuation set: ! " $ % & ' ( ) * + , - . / : ; < = > ? @ [ ] ^ _ ` { | } ~ and U+201C U+201D U+2018 U+2019 U+2022.
+STRIP_PUNCTUATION_SQL = _SQL_CORPUS + r"""
+SELECT doc_id, regexp_replace(text, '[!"$%&''()*+,\-./:;<=>?@\[\]\^_`{|}~\x{201C}\x{201D}\x{2018}\x{2019}\x{2022}]+', ' ', 'g') AS clean_text
+FROM corpus"""
+
+COLLAPSE_WHITESPACE_SQL = _SQL_CORPUS + f"""
+SELECT doc_id, regexp_replace(text, '{_SQL_WS}+', ' ', 'g') AS clean_text FROM corpus"""
+
+STRIP_DIGITS_SQL = _SQL_CORPUS + r"""
+SELECT doc_id, regexp_replace(regexp_replace(text, '[0-9]+', '', 'g'), '[\p{L}\p{N}_]*\p{Nd}[\p{L}\p{N}_]*', '', 'g') AS clean_text
+FROM corpus"""
+
+FOLD_TO_ASCII_SQL = _SQL_CORPUS + """, folds AS (
+  SELECT map(list("character"), list(folded)) AS m FROM char_folds
+)
+SELECT doc_id, CASE WHEN text IS NULL THEN NULL ELSE array_to_string(list_transform(string_split(text, ''),
+         lambda c: CASE WHEN unicode(c) < 128 THEN c ELSE coalesce(m[c], '') END), '') END AS clean_text
+FROM corpus, folds"""
+
+EXPAND_CONTRACTIONS_SQL = _SQL_CORPUS + r""", forms AS (
+  SELECT map(list(lower(form)), list(expansion)) AS m FROM contraction_forms
+)
+SELECT doc_id, CASE WHEN text IS NULL THEN NULL ELSE array_to_string(list_transform(
+         regexp_extract_all(text, '[\p{L}''\x{2019}]+|[^\p{L}''\x{2019}]+'),
+         lambda r: coalesce(m[lower(replace(r, chr(8217), ''''))], r)), '') END AS clean_text
+FROM corpus, forms"""

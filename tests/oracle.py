@@ -27,7 +27,7 @@ def _norm(v):
             v = v.replace(tzinfo=dt.timezone.utc)
         return ("ts", round(v.timestamp() * 1_000_000))
     if isinstance(v, float):
-        return ("f", None if math.isnan(v) else round(v, 6))
+        return ("f", None if math.isnan(v) else float(f"{v:.10g}"))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

@@ -52,3 +52,22 @@ def test_cleaning_step_matches_sql(spark, folder, name):
     d = os.path.join(data_root(), folder)
     sql = getattr(cleaning_jobs, name.upper() + "_SQL")
     assert assert_same(getattr(cleaning_jobs, name)(spark, d), sql, d) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_corpus_profile_matches_sql(spark, folder):
+    from textmill.plans import ingest_jobs
+    d = os.path.join(data_root(), folder)
+    assert assert_same(ingest_jobs.corpus_profile_job(spark, d), ingest_jobs.CORPUS_PROFILE_SQL, d, ordered=False) == 11
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    from textmill.operators.profiling import exact_quantiles
+    import numpy as np
+    values = [7] * 300 + list(range(100)) + [None] * 5 + [-3, 10**6]
+    df = spark.createDataFrame([(v, None) for v in values], "x long, empty long").repartition(7)
+    got = exact_quantiles(df, ["x", "empty"], [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0], partitions=5)
+    kept = np.array([v for v in values if v is not None], dtype=float)
+    want = np.quantile(kept, [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0])
+    assert np.allclose(got["x"], want)
+    assert got["empty"] == [None] * 7

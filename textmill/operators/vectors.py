@@ -100,9 +100,10 @@ def tfidf_vectors(tokens: DataFrame, idf: DataFrame, out: str = "features") -> t
     """Unit-length sparse TF-IDF vectors, equal to :func:`tfidf`'s rows.
 
     Returns the vectors and the vocabulary (index order)."""
+    n_terms = idf.count()
+    if n_terms > VOCABULARY_LIMIT:
+        raise ValueError(f"vocabulary of {n_terms} terms exceeds {VOCABULARY_LIMIT}")
     rows = idf.select("term", "idf").orderBy("term").collect()
-    if len(rows) > VOCABULARY_LIMIT:
-        raise ValueError(f"vocabulary of {len(rows)} terms exceeds {VOCABULARY_LIMIT}")
     vocab = [r.term for r in rows]
     weights = DenseVector([r.idf for r in rows]) if rows else DenseVector([])
     counts = count_vectors(tokens, vocab, "_counts") if vocab else tokens

@@ -119,7 +119,7 @@ def lda_fit(spark: SparkSession, data_dir: str, k: int = LDA_TOPICS, alpha=LDA_A
         return _FITS[key]
     tokens = lda_training_tokens(spark, data_dir).checkpoint()
     vocab = V.build_vocabulary(tokens).checkpoint()
-    vocab_list = [r.term for r in vocab.orderBy("term_id").select("term").collect()]
+    vocab_list = V.vocabulary_list(vocab.select(F.col("term_id"), "term"), "term")
     counts = V.count_vectors(tokens, vocab_list).withColumn("n_tokens", F.size("tokens")).checkpoint()
     model = TP.fit_lda(counts, k, alpha, eta, seed, max_iter)
     phi = TP.topic_term_table(model, vocab).checkpoint()

@@ -13,7 +13,7 @@ from textmill.operators import cleaning as C
 from textmill.operators import phrases as PH
 from textmill.operators import topics as TP
 from textmill.operators import vectors as V
-from textmill.session import run_dir
+from textmill.session import materialize, run_dir
 from textmill.sources import tables
 
 LDA_TOPICS = 9
@@ -53,8 +53,9 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     return PH.likelihood_ratio_pairs(toks, lex.stop_base)
 
 
-def _filtered_phrases(spark, data_dir, lex, min_count=50):
-    grams = PH.gram_table(_space_tokens(_clean_lda(spark, data_dir, lex)), 2, 3)
+def _filtered_phrases(spark, data_dir, lex, min_count=50, clean=None):
+    clean = clean if clean is not None else _clean_lda(spark, data_dir, lex)
+    grams = PH.gram_table(_space_tokens(clean), 2, 3)
     tags = tables.lexicon_frame(spark, data_dir, "term_tags", "term", "tag")
     return PH.filter_phrases(PH.ngram_pmi(None, 2, min_count, grams), PH.ngram_pmi(None, 3, min_count, grams),
                              tags, lex.stop_extended)
@@ -74,15 +75,18 @@ def select_phrases(spark: SparkSession, data_dir: str, min_count: int = 50) -> D
 def merge_phrases(spark: SparkSession, data_dir: str, min_count: int = 50) -> DataFrame:
     """LDA-cleaned posts with the selected phrases joined by underscores."""
     lex = C.Lexicons.load(spark, data_dir)
-    phrases = PH.select_phrases(_filtered_phrases(spark, data_dir, lex, min_count))
-    return PH.merge_phrases(_clean_lda(spark, data_dir, lex), phrases)
+    clean = materialize(_clean_lda(spark, data_dir, lex))
+    phrases = PH.select_phrases(_filtered_phrases(spark, data_dir, lex, min_count, clean=clean))
+    return PH.merge_phrases(clean, phrases)
 
 
 def lda_training_tokens(spark: SparkSession, data_dir: str, lex: C.Lexicons | None = None) -> DataFrame:
     """``(doc_id, tokens)``: merged phrases, filtered tokens, nouns only."""
     lex = lex or C.Lexicons.load(spark, data_dir)
-    phrases = PH.select_phrases(_filtered_phrases(spark, data_dir, lex))
-    merged = PH.merge_phrases(_clean_lda(spark, data_dir, lex), phrases)
+    # Cleaned once and materialised: phrase mining and merging both read it.
+    clean = materialize(_clean_lda(spark, data_dir, lex))
+    phrases = PH.select_phrases(_filtered_phrases(spark, data_dir, lex, clean=clean))
+    merged = PH.merge_phrases(clean, phrases)
     tags = tables.lexicon_frame(spark, data_dir, "term_tags", "term", "tag")
     return C.keep_nouns(C.filter_tokens(merged, lex.stop_extended), tags)
 

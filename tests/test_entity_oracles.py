@@ -17,6 +17,8 @@ CASES = [
     (J.extract_pictures, J.PICTURES_SQL),
     (J.entity_report_job, J.ENTITY_REPORT_SQL),
     (J.monthly_top_hashtags, J.MONTHLY_TOP_HASHTAGS_SQL),
+    (J.author_top_entities, J.AUTHOR_TOP_ENTITIES_SQL),
+    (J.scraped_entity_agreement, J.SCRAPED_ENTITY_AGREEMENT_SQL),
 ]
 
 

@@ -170,12 +170,12 @@ _SQL_UNLINKED = (f"regexp_replace(regexp_replace(regexp_replace(text, '{_SQL_WEB
 
 _SQL_ENTITY_ARRAYS = f"""
 WITH corpus AS (
-  SELECT tweet_id AS doc_id, content AS text, posted_at FROM posts
+  SELECT tweet_id AS doc_id, content AS text, posted_at, author_id, mentions, hashtags FROM posts
   QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1
 ), unlinked AS (
-  SELECT doc_id, text, posted_at, {_SQL_UNLINKED} AS bare FROM corpus
+  SELECT doc_id, text, posted_at, author_id, mentions, hashtags, {_SQL_UNLINKED} AS bare FROM corpus
 ), arrays AS (
-  SELECT doc_id, posted_at,
+  SELECT doc_id, posted_at, author_id, mentions AS stored_mentions, hashtags AS stored_hashtags,
     regexp_extract(text, 'RT{_SQL_WS}(@{_SQL_WS}?{_SQL_NAME})', 1) AS retweet,
     regexp_extract_all(regexp_replace(bare, '(RT{_SQL_WS})@', '\\1' || chr(57344), 'g'),
                        '(@{_SQL_WS}?{_SQL_NAME})[^.]', 1) AS mention,
@@ -241,3 +241,53 @@ PREVIEW_ROWS_SQL = """
 SELECT * FROM posts
 QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1
 ORDER BY tweet_id LIMIT 5"""
+
+AUTHOR_TOP_ENTITIES_SQL = _SQL_ENTITY_ARRAYS + """, occurrences AS (
+  SELECT author_id, 'mention' AS kind, unnest(mention) AS entity FROM arrays
+  UNION ALL SELECT author_id, 'hashtag', unnest(hashtag) FROM arrays
+), counted AS (
+  SELECT author_id, kind, entity, count(*) AS frequency FROM occurrences GROUP BY author_id, kind, entity
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY author_id, kind ORDER BY frequency DESC, entity ASC) AS rank FROM counted
+)
+SELECT r.author_id, a.handle, r.kind, CAST(r.rank AS INTEGER) AS rank, r.entity, r.frequency
+FROM ranked r LEFT JOIN accounts a ON a.author_id = r.author_id WHERE r.rank <= 5"""
+
+
+def _sql_stored_set(col: str) -> str:
+    trimmed = f"lambda s: regexp_replace(s, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+    return (f"list_sort(list_distinct(list_filter(list_transform(string_split(coalesce({col}, ''), ','), "
+            f"{trimmed}), lambda s: s <> '')))")
+
+
+def _sql_found_set(items: str, mark: str) -> str:
+    return f"list_sort(list_distinct(list_transform({items}, lambda e: regexp_replace(e, '^{mark}{_SQL_WS}', '{mark}'))))"
+
+
+SCRAPED_ENTITY_AGREEMENT_SQL = f"""
+WITH corpus AS (
+  SELECT tweet_id AS doc_id, content AS text, mentions, hashtags FROM posts
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY collected_at DESC) = 1
+), unlinked AS (
+  SELECT doc_id, text, mentions, hashtags, {_SQL_UNLINKED} AS bare FROM corpus
+), sets AS (
+  SELECT mentions IS NULL AS m_null, hashtags IS NULL AS h_null,
+    {_sql_stored_set('mentions')} AS m_stored, {_sql_stored_set('hashtags')} AS h_stored,
+    {_sql_found_set(f"""coalesce(list_concat(
+        CASE WHEN regexp_extract(text, 'RT{_SQL_WS}(@{_SQL_WS}?{_SQL_NAME})', 1) <> ''
+             THEN [regexp_extract(text, 'RT{_SQL_WS}(@{_SQL_WS}?{_SQL_NAME})', 1)] ELSE [] END,
+        regexp_extract_all(regexp_replace(bare, '(RT{_SQL_WS})@', '\\1' || chr(57344), 'g'),
+                           '(@{_SQL_WS}?{_SQL_NAME})[^.]', 1)), [])""", '@')} AS m_found,
+    {_sql_found_set(f"coalesce(regexp_extract_all(bare, '(#{_SQL_WS}?{_SQL_NAME})', 1), [])", '#')} AS h_found
+  FROM unlinked
+), outcomes AS (
+  SELECT 'mention' AS kind, CASE WHEN m_stored = m_found THEN 'equal'
+         WHEN m_null AND len(m_found) > 0 THEN 'missing_stored' ELSE 'other' END AS outcome FROM sets
+  UNION ALL
+  SELECT 'hashtag', CASE WHEN h_stored = h_found THEN 'equal'
+         WHEN h_null AND len(h_found) > 0 THEN 'missing_stored' ELSE 'other' END FROM sets
+)
+SELECT kind, count(*) AS documents, count(*) FILTER (WHERE outcome = 'equal') AS equal,
+       count(*) FILTER (WHERE outcome = 'missing_stored') AS missing_stored,
+       count(*) FILTER (WHERE outcome = 'other') AS other
+FROM outcomes GROUP BY kind"""

@@ -73,3 +73,11 @@ def test_exact_quantiles_with_a_hot_value(spark):
     want = np.quantile(kept, [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0])
     assert np.allclose(got["x"], want)
     assert got["empty"] == [None] * 7
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_roundtrip_and_null_check_match_sql(spark, folder):
+    from textmill.plans import cleaning_jobs, ingest_jobs
+    d = os.path.join(data_root(), folder)
+    assert assert_same(ingest_jobs.results_csv_roundtrip(spark, d), J.ENTITY_FREQUENCIES_SQL, d) > 0
+    assert assert_same(cleaning_jobs.null_check(spark, d), cleaning_jobs.NULL_CHECK_SQL, d) == 1

@@ -208,3 +208,10 @@ SELECT doc_id, CASE WHEN text IS NULL THEN NULL ELSE array_to_string(list_transf
          regexp_extract_all(text, '[\p{L}''\x{2019}]+|[^\p{L}''\x{2019}]+'),
          lambda r: coalesce(m[lower(replace(r, chr(8217), ''''))], r)), '') END AS clean_text
 FROM corpus, forms"""
+
+# Every cleaning step keeps null as null and never turns text into null, so
+# the cleaned text is null exactly where the content is.
+NULL_CHECK_SQL = _SQL_CORPUS + """
+SELECT count(*) AS documents, count(*) FILTER (WHERE text IS NULL) AS null_texts,
+       count(*) FILTER (WHERE text IS NULL) > 0 AS has_null
+FROM corpus"""

@@ -291,3 +291,6 @@ SELECT kind, count(*) AS documents, count(*) FILTER (WHERE outcome = 'equal') AS
        count(*) FILTER (WHERE outcome = 'missing_stored') AS missing_stored,
        count(*) FILTER (WHERE outcome = 'other') AS other
 FROM outcomes GROUP BY kind"""
+
+ENTITY_FREQUENCIES_SQL = _SQL_ENTITY_ARRAYS + _SQL_OCCURRENCES + """
+SELECT kind, entity, count(*) AS frequency FROM occurrences GROUP BY kind, entity"""

@@ -9,6 +9,7 @@ each distinct term's stem, so Python work per token is one dictionary hit.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 import pandas as pd
@@ -33,6 +34,14 @@ class Lexicons:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Lexicons":
+        """The lexicons under ``data_dir``, read once per Spark application."""
+        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        if key not in _LOADED:
+            _LOADED[key] = cls._read(spark, data_dir)
+        return _LOADED[key]
+
+    @classmethod
+    def _read(cls, spark: SparkSession, data_dir: str) -> "Lexicons":
         return cls(
             stop_base=tables.stop_terms(spark, data_dir, "base"),
             stop_extended=tables.stop_terms(spark, data_dir, "extended"),
@@ -45,6 +54,7 @@ class Lexicons:
         return {"base": self.stop_base, "extended": self.stop_extended}[list_name]
 
 
+_LOADED: dict[tuple[str, str], Lexicons] = {}
 _LEMMA_BROADCASTS: dict[int, object] = {}
 
 

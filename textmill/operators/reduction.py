@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from textmill.session import ship_package
 
 
+# Basis tables (terms x dimensions) up to this many cells are broadcast; larger ones are shuffle-joined.
+BASIS_BROADCAST_CELLS = 4_000_000
+
+
 def _project(weights: DataFrame, docs: DataFrame, vocab: list[str], basis: np.ndarray) -> DataFrame:
     spark = weights.sparkSession
     d = basis.shape[1]
-    cells = spark.createDataFrame(
-        [(vocab[i], [float(x) for x in basis[i]]) for i in range(len(vocab)) if np.any(basis[i])],
-        "term string, v array<double>")
-    prod = weights.join(F.broadcast(cells), "term").select(
+    rows = [(vocab[i], [float(x) for x in basis[i]]) for i in range(len(vocab)) if np.any(basis[i])]
+    cells = spark.createDataFrame(rows, "term string, v array<double>")
+    side = F.broadcast(cells) if len(rows) * d <= BASIS_BROADCAST_CELLS else cells
+    prod = weights.join(side, "term").select(
         "doc_id", F.transform("v", lambda x: x * F.col("weight")).alias("p"))
     zero = F.array(*[F.lit(0.0)] * d)
     summed = prod.groupBy("doc_id").agg(

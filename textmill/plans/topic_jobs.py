@@ -233,18 +233,16 @@ def lda_tuning_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     base = lda_fit(spark, data_dir)
     counts = base.counts.cache()
     grid = [(k, a, b) for k in topics for a in alphas for b in betas]
+    vocab = V.vocabulary_list(base.vocab.select("term"), "term")
 
     def one(i_point):
         i, (k, a, b) = i_point
         model = TP.fit_lda(counts, k, a, b, LDA_SEED, max_iter)
-        phi = TP.topic_term_table(model, base.vocab)
-        top = TP.top_terms(phi, 20).select(F.lit(i).alias("model"), "topic", "term")
-        return top.toPandas()
+        return [(i, t, term) for t, _, term in TP.top_terms_of_model(model, vocab, 20)]
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        tops = list(pool.map(one, enumerate(grid)))
-    import pandas as pd
-    words = spark.createDataFrame(pd.concat(tops, ignore_index=True), "model int, topic int, term string")
+        tops = [row for rows in pool.map(one, enumerate(grid)) for row in rows]
+    words = spark.createDataFrame(tops, "model int, topic int, term string")
     coh = TP.coherence_cv(base.tokens, words).select("model", "model_coherence").distinct()
     labels = spark.createDataFrame([(i, k, a, b) for i, (k, a, b) in enumerate(grid)],
                                    "model int, topics int, alpha string, beta string")

@@ -19,6 +19,9 @@ CASES = [
     (J.monthly_top_hashtags, J.MONTHLY_TOP_HASHTAGS_SQL),
     (J.author_top_entities, J.AUTHOR_TOP_ENTITIES_SQL),
     (J.scraped_entity_agreement, J.SCRAPED_ENTITY_AGREEMENT_SQL),
+    (J.entity_frequencies, J.ENTITY_FREQUENCIES_SQL),
+    (J.entity_totals, J.ENTITY_TOTALS_SQL),
+    (J.top_entities, J.TOP_ENTITIES_SQL),
 ]
 
 
@@ -81,3 +84,11 @@ def test_csv_roundtrip_and_null_check_match_sql(spark, folder):
     d = os.path.join(data_root(), folder)
     assert assert_same(ingest_jobs.results_csv_roundtrip(spark, d), J.ENTITY_FREQUENCIES_SQL, d) > 0
     assert assert_same(cleaning_jobs.null_check(spark, d), cleaning_jobs.NULL_CHECK_SQL, d) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_profile_and_numeric_summary_match_sql(spark, folder):
+    from textmill.plans import ingest_jobs
+    d = os.path.join(data_root(), folder)
+    assert assert_same(ingest_jobs.table_profile(spark, d), ingest_jobs.TABLE_PROFILE_SQL, d) == 11
+    assert assert_same(ingest_jobs.describe_numeric(spark, d), ingest_jobs.DESCRIBE_NUMERIC_SQL, d) == 4

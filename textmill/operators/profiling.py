@@ -79,7 +79,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], qs: list[float],
     return out
 
 
-def profile(df: DataFrame) -> DataFrame:
+def profile(df: DataFrame, summaries: bool = True) -> DataFrame:
     """One row per column, in table order.
 
     ``position, column_name, data_type, non_null, row_count, column_count`` and,
@@ -89,13 +89,13 @@ def profile(df: DataFrame) -> DataFrame:
     table; percentiles from :func:`exact_quantiles`.
     """
     fields = df.schema.fields
-    numeric_cols = [f.name for f in fields if isinstance(f.dataType, T.LongType)]
+    numeric_cols = [f.name for f in fields if summaries and isinstance(f.dataType, T.LongType)]
     quantiles = exact_quantiles(df, numeric_cols, [0.25, 0.5, 0.75])
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(c).alias(f"nn{i}"))
-        if isinstance(f.dataType, T.LongType):
+        if f.name in numeric_cols:
             # Moments of values shifted by the exact median: large ids keep
             # their precision (no cancellation around a huge mean).
             centre = quantiles[f.name][1] or 0.0
@@ -106,7 +106,7 @@ def profile(df: DataFrame) -> DataFrame:
     null = F.lit(None).cast("double")
     rows = []
     for i, f in enumerate(fields):
-        numeric = isinstance(f.dataType, T.LongType)
+        numeric = f.name in numeric_cols
         rows.append(F.struct(
             F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f"nn{i}").alias("non_null"),

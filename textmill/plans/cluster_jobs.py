@@ -198,6 +198,19 @@ def cluster_count_selection_job(spark: SparkSession, data_dir: str, ks=range(2,
     return M.cluster_count_selection(space.vectors, coords, list(ks), d, seed=KMEANS_SEED)
 
 
+def elbow_curve(spark: SparkSession, data_dir: str, ks=range(2, 15)) -> DataFrame:
+    """k-means sum of squared distances on the TF-IDF rows for each k."""
+    return M.elbow_curve(tfidf_space(spark, data_dir).vectors, list(ks), KMEANS_SEED)
+
+
+def mixture_sweep(spark: SparkSession, data_dir: str, ks=range(2, 15), d: int = 10) -> DataFrame:
+    """Gaussian-mixture mean log-likelihood, BIC and silhouette on the 10-D
+    reduction for each k."""
+    space = tfidf_space(spark, data_dir)
+    coords = R.truncated_svd(space.weights, space.tokens.select("doc_id"), space.vocab, d).checkpoint()
+    return M.mixture_sweep(coords, list(ks), d, KMEANS_SEED)
+
+
 def space_comparison_job(spark: SparkSession, data_dir: str, k: int = KMEANS_K) -> DataFrame:
     """Silhouette of k-means clusters in the raw TF-IDF space and two 2-D maps."""
     space = tfidf_space(spark, data_dir)

@@ -67,6 +67,21 @@ def entity_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.entity_frequencies(tables.corpus(spark, data_dir))
 
 
+def entity_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every retweet source, mention, hashtag, link and picture."""
+    return entity_frequency_table(spark, data_dir)
+
+
+def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total occurrences per entity kind, 0 for a kind without entities."""
+    return E.kind_totals(entity_frequency_table(spark, data_dir))
+
+
+def top_entities(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` most frequent entities of each kind, ties by entity."""
+    return E.top_entities(entity_frequency_table(spark, data_dir), n)
+
+
 def monthly_top_hashtags(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most used hashtags of each UTC posting month."""
     docs = tables.corpus(spark, data_dir, ["posted_at"]).where(F.col("posted_at").isNotNull())
@@ -294,3 +309,15 @@ FROM outcomes GROUP BY kind"""
 
 ENTITY_FREQUENCIES_SQL = _SQL_ENTITY_ARRAYS + _SQL_OCCURRENCES + """
 SELECT kind, entity, count(*) AS frequency FROM occurrences GROUP BY kind, entity"""
+
+ENTITY_TOTALS_SQL = _SQL_ENTITY_ARRAYS + _SQL_OCCURRENCES + """
+SELECT k.kind, CAST(count(o.entity) AS BIGINT) AS total
+FROM (VALUES ('retweet'), ('mention'), ('hashtag'), ('link'), ('picture')) k(kind)
+LEFT JOIN occurrences o ON o.kind = k.kind GROUP BY k.kind"""
+
+TOP_ENTITIES_SQL = _SQL_ENTITY_ARRAYS + _SQL_OCCURRENCES + """, counted AS (
+  SELECT kind, entity, count(*) AS frequency FROM occurrences GROUP BY kind, entity
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY kind ORDER BY frequency DESC, entity ASC) AS rank FROM counted
+)
+SELECT kind, CAST(rank AS INTEGER) AS rank, entity, frequency FROM ranked WHERE rank <= 20"""

@@ -72,4 +72,6 @@ def test_kmeans_topic_job_laws(spark, sf, tmp_path):
     nearest = {r.doc_id: r.distance for r in
                K.nearest_centroids(space.weights, space.tokens.select("doc_id"), fit.centroids, 6).collect()}
     assert set(own) == set(nearest)
-    assert all(own[d] <= nearest[d] + 1e-9 for d in own)
+    # Distances come from |x|^2 - 2 x.c + |c|^2, exact to about 1e-15; compare
+    # squares, since a square root turns that noise near 0 into about 1e-8.
+    assert all(own[d] ** 2 <= nearest[d] ** 2 + 1e-9 for d in own)

@@ -72,7 +72,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = KMEANS_K, seed: int
     space = tfidf_space(spark, data_dir)
     model = K.fit_kmeans(space.vectors, k, seed)
     labels = K.labels_from_model(model, space.vectors).checkpoint()
-    cents = K.centroids(space.weights, labels).checkpoint()
+    labels, cents = K.refine_assignment(space.weights, space.tokens.select("doc_id"), labels, k)
     fit = KmeansFit(labels, cents, float(model.summary.trainingCost))
     _KFITS[key] = fit
     return fit

@@ -34,7 +34,7 @@ from textmill.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words remembered by one task before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 #: Texts whose new words are encoded together.
 TEXTS_AT_ONCE = 4_000
@@ -157,6 +157,8 @@ _WIDE_GAP = regex.compile(r"\s (?:\s|$)")
 
 def _chunks(text: str, words: regex.Pattern) -> list[str]:
     """Cut a text where words always end; the pieces joined are the text."""
+    if not text:
+        return []
     if _WIDE_GAP.search(text):
         return words.findall(text)
     first, *rest = text.split(" ")
@@ -171,15 +173,17 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [_chunks(t, self.words) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = set().union(*chunks).difference(self.known)
+        new: set[str] = set()
+        for text in texts:
+            new.update(_chunks(text, self.words))
+        new.difference_update(self.known)
         split = {chunk: self.words.findall(chunk) for chunk in new}
         distinct = list({w for ws in split.values() for w in ws})
         packed = dict(zip(distinct, self.table.encode_words([w.encode() for w in distinct]), strict=True))
         self.known.update((chunk, b"".join([packed[w] for w in ws])) for chunk, ws in split.items())
-        return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+        return [b"".join(map(self.known.__getitem__, _chunks(text, self.words))) for text in texts]
 
 
 def _rank_file(vocabulary: str) -> bytes:

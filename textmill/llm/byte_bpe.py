@@ -36,20 +36,22 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words remembered by one task before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
-#: Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 4_000
+#: Characters of texts whose new words are encoded together.
+CHARS_AT_ONCE = 8_000_000
 
 _GAP, _GONE = -1, -2
 
 
+def read_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class MergeTable:
     """What each pair of tokens of a vocabulary merges into."""
 
-    def __init__(self, rank_lines: bytes):
-        pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+    def __init__(self, ranks: dict[bytes, int]):
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.merges = {
             (ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank
             for token, rank in ranks.items()
@@ -58,13 +60,15 @@ class MergeTable:
         }
         self.pairs = np.array(sorted(self.merges), np.int64)
         self.results = np.array([self.merges[x] for x in self.pairs.tolist()], np.int64)
+        #: The same for pairs of single bytes.
+        self.of_bytes = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)], np.int32)
         #: Tokens that can go on to a merge of lower rank than their own.
         parts = ((x >> 32, x & 0xFFFFFFFF, rank) for x, rank in self.merges.items())
         self.unruly = {part for left, right, rank in parts for part in (left, right) if rank < part >= 256}
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids that neighbouring tokens merge into; -1 where they don't."""
-        pair = (left << 32) + right
+        pair = (left.astype(np.int64) << 32) + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.results[at], -1)
 
@@ -96,7 +100,7 @@ class MergeTable:
         starts = np.cumsum([1, *[len(w) + 1 for w in words]])
         tok = self.single[text]
         tok[starts - 1] = _GAP
-        after, before = np.arange(1, len(tok) + 1), np.arange(-1, len(tok) - 1)
+        after, before = np.arange(1, len(tok) + 1, dtype=np.int32), np.arange(-1, len(tok) - 1, dtype=np.int32)
         positions: dict[int, list[np.ndarray]] = {}
         order: list[int] = []
 
@@ -114,7 +118,9 @@ class MergeTable:
                     positions[rank] = [at[x:y]]
                     heappush(order, rank)
 
-        index(np.arange(len(tok) - 1), self.merged(tok[:-1], tok[1:]))
+        inside = np.flatnonzero((tok[:-1] >= 0) & (tok[1:] >= 0)).astype(np.int32)
+        index(inside, self.of_bytes[text[inside].astype(np.int32) * 256 + text[inside + 1]])
+        del inside, text
         alone: list[np.ndarray] = []
         while order:
             rank = heappop(order)
@@ -127,7 +133,7 @@ class MergeTable:
                     if i > taken:
                         kept.append(i)
                         taken = j
-                at = np.array(kept)
+                at = np.array(kept, np.int32)
             if not len(at):
                 continue
             second = after[at]
@@ -169,7 +175,7 @@ class Encoder:
     """Encodes texts, remembering the words it has met."""
 
     def __init__(self, rank_lines: bytes, pattern: str = SPLIT_PATTERN):
-        self.table, self.words = MergeTable(rank_lines), regex.compile(pattern)
+        self.table, self.words = MergeTable(read_ranks(rank_lines)), regex.compile(pattern)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -179,10 +185,10 @@ class Encoder:
         for text in texts:
             new.update(_chunks(text, self.words))
         new.difference_update(self.known)
-        split = {chunk: self.words.findall(chunk) for chunk in new}
-        distinct = list({w for ws in split.values() for w in ws})
+        distinct = list({word for chunk in new for word in self.words.findall(chunk)})
         packed = dict(zip(distinct, self.table.encode_words([w.encode() for w in distinct]), strict=True))
-        self.known.update((chunk, b"".join([packed[w] for w in ws])) for chunk, ws in split.items())
+        for chunk in new:
+            self.known[chunk] = packed.get(chunk) or b"".join([packed[w] for w in self.words.findall(chunk)])
         return [b"".join(map(self.known.__getitem__, _chunks(text, self.words))) for text in texts]
 
 
@@ -201,8 +207,9 @@ def encode_column(spark: SparkSession, text: Column, vocabulary: str, pattern: s
         encoder = Encoder(ranks.value, pattern)
         for texts in batches:
             done: list[bytes] = []
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                done += encoder.encode(texts.iloc[start : start + TEXTS_AT_ONCE].tolist())
+            part = texts.str.len().cumsum() // CHARS_AT_ONCE
+            for _, some in texts.groupby(part, sort=True):
+                done += encoder.encode(some.tolist())
             yield pd.Series(done, dtype=object)
 
     return encode(F.coalesce(text, F.lit("")))
@@ -215,7 +222,7 @@ def decode_column(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = MergeTable(ranks.value).tokens.__getitem__
+        token = {rank: token for token, rank in read_ranks(ranks.value).items()}.__getitem__
         for packed in batches:
             yield pd.Series([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in packed], dtype=object)
 

@@ -1,34 +1,62 @@
 """Line deduplication by aligning documents that share lines.
 
+Text ends up repeated in the middle of a paragraph as often as on lines of its
+own.  A line here is therefore a piece of at least four words that stops at a
+line break, the end of a sentence or before a capital letter.
+
 Every shared line is traced to the first document that holds it, the one with
 the lowest id.  A later document is aligned with each such document by patience
 diff: lines that occur once on both sides are anchors, and the longest sequence
-of anchors in the same order is taken.  Runs of aligned lines of at least eight
-words are deleted from the later document.  Rare lines tie a document to
-few others; a line that is in very many leads to one document only, so the work
-grows with the number of lines and not with the pairs of their holders.
+of anchors in the same order is taken.  Runs of aligned lines of at least twenty
+words are deleted from the later document, with shorter pieces between them; a
+single line that happens to be common stays.
+Rare lines tie a document to few others; a line that is in very many leads to
+one document only, so the work grows with the number of lines and not with the
+pairs of their holders.
 
 A document never loses lines to itself or to a later one, so one copy of each
-line stays.  Lines are compared without white space at their ends; blank lines
-are ignored.  Null texts and rows without an id are left alone.  A copy of an
-earlier document keeps its row, with an empty text.
+line stays.  Null texts and rows without an id are left alone.  A copy of an
+earlier document keeps its row, with what can't be aligned as its text.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.llm.common import read_columns, stored
 from textmill.session import ship_package
 
+#: Pieces with fewer words go on until the next break.
+LINE_WORDS = 4
 #: An aligned block with fewer words stays.
-BLOCK_WORDS = 8
+BLOCK_WORDS = 20
+
+_BREAK = re.compile(r"\n\s*|(?<=[.!?])[^\S\n]+|[^\S\n]+(?=[A-Z\u00c0-\u00d6\u00d8-\u00de\u0391-\u03a9\u0410-\u042f])|$")
+
+_SPACE = re.compile(r"\s*")
+
+
+def lines_of(text: str) -> list[tuple[int, int, int]]:
+    """Start, end and number of words of each line; the end has no white space."""
+    lines, start = [], 0
+    for found in _BREAK.finditer(text):
+        at, after = found.span()
+        words = text.count(" ", start, at) + 1
+        if words >= LINE_WORDS:
+            lines.append((start, at, words))
+            start = after
+        elif at < len(text) and text[at] == "\n":
+            start = after
+    return lines
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -74,75 +102,80 @@ def align(here: list[int], there: list[int]) -> set[int]:
     return aligned
 
 
-def repeated_lines(places: np.ndarray, first_ids: np.ndarray, first_places: np.ndarray, words: np.ndarray, block_words: int) -> list[int]:
-    """Places of the lines to delete from one document; places count its lines that aren't blank."""
-    order = np.argsort(places, kind="stable")
+def aligned_lines(places: np.ndarray, first_ids: np.ndarray, first_places: np.ndarray) -> list[int]:
+    """Places of the lines of one document that align with any of the documents that had them first."""
     by_document: dict[int, tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
-    for i in order.tolist():
+    for i in np.argsort(places, kind="stable").tolist():
         here, there = by_document[int(first_ids[i])]
         here.append(int(places[i]))
         there.append(int(first_places[i]))
-    aligned = set().union(*(align(here, there) for here, there in by_document.values()))
-    size = dict(zip(places.tolist(), words.tolist(), strict=True))
-    deleted: list[int] = []
+    return sorted(set().union(*(align(here, there) for here, there in by_document.values())))
+
+
+def without_lines(text: str, places: list[int], block_words: int = BLOCK_WORDS) -> tuple[str, int]:
+    """The text without the blocks that the given lines form, and how many lines that are."""
+    lines = lines_of(text)
+    kept, reached, removed = [], 0, 0
     block: list[int] = []
-    for place in [*sorted(aligned), -1]:
+    for place in [*places, -1]:
         if block and place != block[-1] + 1:
-            if sum(size[p] for p in block) >= block_words:
-                deleted += block
+            if sum(lines[p][2] for p in block) >= block_words:
+                kept.append(text[reached : lines[block[0]][0]])
+                reached = _SPACE.match(text, lines[block[-1]][1]).end()
+                removed += len(block)
             block = []
         block.append(place)
-    return deleted
+    rest = "".join([*kept, text[reached:]])
+    return (rest if rest.strip() else ""), removed
 
 
-def find_repeats(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id``, ``version`` (a hash of the text) and ``repeats``, the places of lines to delete."""
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` (a hash of the text) and ``repeats``, the places of lines that an earlier document has."""
     ship_package(docs.sparkSession)
-    lines = F.filter(F.transform(F.split("text", "\n"), F.trim), lambda x: x != "")
-    each = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(lines).alias("place", "line"))
-    each = stored(each.select(
-        "doc_id", "version", "place", F.xxhash64("line").alias("hash"), F.size(F.split("line", r"\s+")).alias("words")
-    ), "lines")
+
+    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = [[xxhash.xxh64_intdigest(t[a:b]) for a, b, _ in lines_of(t)] for t in batch["text"]]
+            sizes = [len(h) for h in hashes]
+            yield pd.DataFrame({
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
+                "version": np.repeat(batch["version"].to_numpy(), sizes),
+                "place": np.concatenate([np.arange(n) for n in sizes]),
+                "hash": np.array([x for h in hashes for x in h], np.uint64).view(np.int64),
+            })
+
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    each = stored(texts.mapInPandas(lines, "doc_id long, version long, place int, hash long"), "lines")
     holders = each.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = holders.where("first_id < last_id").select("hash", "first_id")
-    # Only lines of other documents than the first remain to be aligned.
     held = stored(each.join(shared, "hash"), "shared-lines")
     origin = held.where("doc_id = first_id").groupBy("hash").agg(F.min("place").alias("first_place"))
     later = held.where("doc_id > first_id").join(origin, "hash")
-    own = later.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "first_id", "first_place", "words")).alias("common"))
+    own = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "first_id", "first_place")).alias("common"))
 
     @F.pandas_udf("array<int>")
-    def deleted(places: pd.Series, first_ids: pd.Series, first_places: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([repeated_lines(*x, block_words) for x in zip(places, first_ids, first_places, words, strict=True)], dtype=object)
-
-    found = deleted(*[F.col(f"common.{c}") for c in ("place", "first_id", "first_place", "words")])
-    return own.select("doc_id", "version", found.alias("repeats")).where(F.size("repeats") > 0)
-
+    def aligned(places: pd.Series, first_ids: pd.Series, first_places: pd.Series) -> pd.Series:
+        return pd.Series([aligned_lines(*x) for x in zip(places, first_ids, first_places, strict=True)], dtype=object)
 
-def without_lines(text: str, places: list[int]) -> str:
-    """The text without the given lines; blank lines aren't counted."""
-    gone, kept, place = set(places), [], 0
-    for line in text.split("\n"):
-        blank = not line.strip(" ")
-        if blank or place not in gone:
-            kept.append(line)
-        place += not blank
-    return "\n".join(kept) if any(x.strip() for x in kept) else ""
+    found = aligned(*[F.col(f"common.{c}") for c in ("place", "first_id", "first_place")])
+    return own.select("doc_id", "version", found.alias("repeats"))
 
 
 def drop_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with repeated blocks cut from ``text``, and ``lines_removed``."""
-    repeats = find_repeats(docs, block_words).withColumnsRenamed({"doc_id": "_id", "version": "_version"})
+    repeats = find_repeats(docs).withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     joined = docs.join(repeats, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else without_lines(t, p) for t, p in zip(texts, places, strict=True)], dtype=object)
+    @F.pandas_udf("text string, removed int")
+    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        done = [(None, 0) if t is None else without_lines(t, list(p), block_words) for t, p in zip(texts, places, strict=True)]
+        return pd.DataFrame(done, columns=["text", "removed"])
 
     hit = F.col("repeats").isNotNull()
-    cleaned = F.when(hit, cut(F.when(hit, docs["text"]), "repeats")).otherwise(docs["text"])
+    joined = joined.withColumn("_cut", cut(F.when(hit, docs["text"]), "repeats"))
+    cleaned = F.when(hit, F.col("_cut.text")).otherwise(docs["text"])
     columns = [cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, F.when(hit, F.size("repeats")).otherwise(0).alias("lines_removed"))
+    return joined.select(*columns, F.col("_cut.removed").alias("lines_removed"))
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -34,10 +34,10 @@ from textmill.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words remembered by one task before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 #: Characters of texts whose new words are encoded together.
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 5_000_000
 
 _GAP, _GONE = -1, -2
 
@@ -197,20 +197,31 @@ def _rank_file(vocabulary: str) -> bytes:
         return f.read()
 
 
-def encode_column(spark: SparkSession, text: Column, vocabulary: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """Packed token ids of a text column; ``vocabulary`` is the path of a rank file."""
+def _decoder(rank_lines: bytes) -> Callable[[bytes | None], bytes]:
+    token = {rank: token for token, rank in read_ranks(rank_lines).items()}.__getitem__
+    return lambda packed: b"".join(map(token, np.frombuffer(packed or b"", "<u4").tolist()))
+
+
+def encode_column(spark: SparkSession, text: Column, vocabulary: str, pattern: str = SPLIT_PATTERN, decode: bool = False) -> Column:
+    """Packed token ids of a text column, a struct with the field ``token_ids``.
+
+    ``vocabulary`` is the path of a rank file.  With ``decode`` the struct also
+    has the bytes that the ids decode to, in ``decoded``.
+    """
     ship_package(spark)
     ranks = spark.sparkContext.broadcast(_rank_file(vocabulary))
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids binary, decoded binary" if decode else "token_ids binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(ranks.value, pattern)
+        decoded = _decoder(ranks.value) if decode else None
         for texts in batches:
             done: list[bytes] = []
             part = texts.str.len().cumsum() // CHARS_AT_ONCE
             for _, some in texts.groupby(part, sort=True):
                 done += encoder.encode(some.tolist())
-            yield pd.Series(done, dtype=object)
+            out = pd.DataFrame({"token_ids": pd.Series(done, dtype=object)})
+            yield out.assign(decoded=[decoded(ids) for ids in done]) if decoded else out
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -222,9 +233,9 @@ def decode_column(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = {rank: token for token, rank in read_ranks(ranks.value).items()}.__getitem__
+        decoded = _decoder(ranks.value)
         for packed in batches:
-            yield pd.Series([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in packed], dtype=object)
+            yield pd.Series([decoded(ids) for ids in packed], dtype=object)
 
     return decode(ids)
 
@@ -239,17 +250,17 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 
     Columns of those names that ``docs`` already has are replaced.
     """
-    ids = encode_column(docs.sparkSession, F.col("text"), vocabulary or default_vocabulary())
+    ids = encode_column(docs.sparkSession, F.col("text"), vocabulary or default_vocabulary())["token_ids"]
     return docs.withColumn("token_ids", ids).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, the digest of its ids and that of the bytes they decode to."""
-    vocabulary = default_vocabulary()
-    docs = encode_documents(read_columns(spark, data_dir, "documents", ["doc_id", "text"]), vocabulary)
-    return docs.select(
+    docs = read_columns(spark, data_dir, "documents", ["doc_id", "text"])
+    coded = docs.select("doc_id", encode_column(spark, F.col("text"), default_vocabulary(), decode=True).alias("coded"))
+    return coded.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode_column(spark, F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

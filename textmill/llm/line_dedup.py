@@ -147,9 +147,10 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
     each = stored(texts.mapInPandas(lines, "doc_id long, version long, place int, hash long"), "lines")
     holders = each.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    shared = holders.where("first_id < last_id").select("hash", "first_id")
+    # Small tables of their own: a join of two plain shuffles can split a very common line.
+    shared = stored(holders.where("first_id < last_id").select("hash", "first_id"), "line-holders")
     held = stored(each.join(shared, "hash"), "shared-lines")
-    origin = held.where("doc_id = first_id").groupBy("hash").agg(F.min("place").alias("first_place"))
+    origin = stored(held.where("doc_id = first_id").groupBy("hash").agg(F.min("place").alias("first_place")), "line-origins")
     later = held.where("doc_id > first_id").join(origin, "hash")
     own = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "first_id", "first_place")).alias("common"))
 

@@ -24,12 +24,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, residue
+from textmill.llm.common import read_columns, residue, stored
 from textmill.session import ship_package
 
 BUCKETS = 1 << 20
 #: About so many documents of each label are learned from, picked by a hash of their id.
-DOCUMENTS_PER_LABEL = 6_000
+DOCUMENTS_PER_LABEL = 4_000
 #: The buckets that speak most for toxicity; only these get weights.
 EVIDENCE_BUCKETS = 4_000
 #: Words whose weight one task remembers before it starts afresh.
@@ -93,7 +93,7 @@ def _evidence(sample: DataFrame, buckets: int) -> list[int]:
     )
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     odds = F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5) * ((sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1)))
-    best = counted.where("bad >= 3").select("bucket", (F.col("bad") * odds).alias("gain")).where("gain > 0")
+    best = counted.where("bad >= 3").where(odds > 1).select("bucket", (F.col("bad") * odds).alias("gain"))
     return [r["bucket"] for r in best.orderBy(F.desc("gain"), "bucket").limit(buckets).collect()]
 
 
@@ -117,16 +117,19 @@ def fit_noisy_or(sentence: np.ndarray, feature: np.ndarray, document: np.ndarray
     return float(theta[-1]), theta[:-1]
 
 
-def train(labelled: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` of a bounded sample of ``labelled``; ``doc_id`` only picks the sample."""
-    ship_package(labelled.sparkSession)
-    labelled = labelled.where("toxic in (0, 1) and text is not null")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if not sizes.get(1):
-        return ToxicityModel(-2.0, {})
-    share = F.when(F.col("toxic") == 1, per_label / sizes[1]).otherwise(per_label / max(1, sizes.get(0, 0)))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(draw < share).select("toxic", "text")
+def draw_sample(labels: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> DataFrame:
+    """``doc_id`` and ``toxic`` of about ``per_label`` labels of each kind."""
+    labels = labels.select("doc_id", "toxic").where("toxic in (0, 1) and doc_id is not null")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, per_label / max(1, sizes.get(1, 0))).otherwise(per_label / max(1, sizes.get(0, 0)))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
+
+
+def train(docs: DataFrame, labels: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> ToxicityModel:
+    """Learn from the ``text`` of a bounded sample of the documents in ``labels``; ``doc_id`` only draws it."""
+    ship_package(docs.sparkSession)
+    drawn = F.broadcast(draw_sample(labels, per_label))  # bounded by per_label
+    sample = stored(docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text"), "toxicity-sample")
     index = {b: i for i, b in enumerate(_evidence(sample, EVIDENCE_BUCKETS))}
 
     def sentences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,18 +142,18 @@ def train(labelled: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> Toxicity
                     if buckets:
                         own.append(buckets)
                 if own:
-                    found.append((toxic, own))
-            yield pd.DataFrame(found, columns=["toxic", "sentences"])
+                    found.append((toxic, [len(s) for s in own], [b for s in own for b in s]))
+            yield pd.DataFrame(found, columns=["toxic", "sizes", "buckets"])
 
-    bags = sample.mapInPandas(sentences, "toxic int, sentences array<array<int>>").collect()
-    if not bags:
+    bags = sample.mapInPandas(sentences, "toxic int, sizes array<int>, buckets array<int>").toPandas()
+    if not len(bags) or not bags["toxic"].any():
         return ToxicityModel(-2.0, {})
-    own = [(d, s) for d, bag in enumerate(bags) for s in bag["sentences"]]
+    sizes = np.concatenate(bags["sizes"].tolist())
     bias, weights = fit_noisy_or(
-        np.repeat(np.arange(len(own)), [len(s) for _, s in own]),
-        np.concatenate([s for _, s in own]),
-        np.array([d for d, _ in own]),
-        np.array([bag["toxic"] for bag in bags]),
+        np.repeat(np.arange(len(sizes)), sizes),
+        np.concatenate(bags["buckets"].tolist()),
+        np.repeat(np.arange(len(bags)), bags["sizes"].str.len()),
+        bags["toxic"].to_numpy(),
         len(index),
     )
     return ToxicityModel(bias, {b: float(weights[i]) for b, i in index.items()})
@@ -170,16 +173,15 @@ def toxicity_column(spark: SparkSession, text: Column, model: ToxicityModel) ->
     return score(text)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of the labelled documents outside the held-out fifth."""
-    own = labels.select("doc_id", "toxic").where("toxic is not null").where(residue("doc_id", 5) != 0)
-    return docs.select("doc_id", "text").join(own, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels outside the held-out fifth."""
+    return labels.where(residue("doc_id", 5) != 0)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of four fifths."""
     docs = read_columns(spark, data_dir, "documents", ["doc_id", "text"])
-    model = train(labelled_documents(docs, read_columns(spark, data_dir, "labels", ["doc_id", "toxic"])))
+    model = train(docs, training_labels(read_columns(spark, data_dir, "labels", ["doc_id", "toxic"])))
     held_out = F.coalesce(residue("doc_id", 5) == 0, F.lit(False)).alias("held_out")
     found = docs.select("doc_id", held_out, toxicity_column(spark, F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.offending")
@@ -187,6 +189,6 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the toxic ones."""
-    model = train(labelled_documents(docs, labels))
+    model = train(docs, training_labels(labels))
     scored = docs.withColumn("_toxicity", toxicity_column(docs.sparkSession, F.col("text"), model)["score"])
     return scored.where(F.col("_toxicity") < 0.5).drop("_toxicity")

@@ -7,7 +7,7 @@ labels, so the model learns which sentences gave a document its label and can
 point to them.
 
 A word counts as itself and as its beginnings, so that inflected and compound
-forms share what is learned.  A null or empty text has no sentence and scores 0.
+forms share what is learned; repeats in a sentence count once.  A null or empty text has no sentence and scores 0.
 Without any toxic label, nothing does.
 """
 
@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import fsum
 from zlib import crc32
 
 import numpy as np
@@ -67,7 +68,7 @@ def score_sentences(text: str | None, bias: float, words: _Weights) -> tuple[flo
     """The document's probability, and the sentences that are likelier toxic than not."""
     logits, offending = [], []
     for sentence in _SENTENCE.findall(text or ""):
-        evidence = sum(map(words.__getitem__, _WORD.findall(sentence.lower())))
+        evidence = fsum(map(words.__getitem__, set(_WORD.findall(sentence.lower()))))
         if evidence:
             logits.append(bias + evidence)
             if logits[-1] >= 0:
@@ -138,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = DOCUMENTS_PER_LAB
             for toxic, text in zip(batch["toxic"], batch["text"], strict=True):
                 own = []
                 for sentence in _SENTENCE.findall(text):
-                    buckets = [index[b] for w in _WORD.findall(sentence.lower()) for b in word_buckets(w) if b in index]
+                    buckets = [index[b] for w in sorted(set(_WORD.findall(sentence.lower()))) for b in word_buckets(w) if b in index]
                     if buckets:
                         own.append(buckets)
                 if own:

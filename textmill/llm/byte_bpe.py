@@ -27,8 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns
-from textmill.session import ship_package
+from textmill.llm.common import read_columns, ready_for_python
 
 #: How the vocabulary's rank files expect text to be split into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -208,7 +207,7 @@ def encode_column(spark: SparkSession, text: Column, vocabulary: str, pattern: s
     ``vocabulary`` is the path of a rank file.  With ``decode`` the struct also
     has the bytes that the ids decode to, in ``decoded``.
     """
-    ship_package(spark)
+    ready_for_python(spark)
     ranks = spark.sparkContext.broadcast(_rank_file(vocabulary))
 
     @F.pandas_udf("token_ids binary, decoded binary" if decode else "token_ids binary")
@@ -228,7 +227,7 @@ def encode_column(spark: SparkSession, text: Column, vocabulary: str, pattern: s
 
 def decode_column(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     """The bytes that packed token ids stand for."""
-    ship_package(spark)
+    ready_for_python(spark)
     ranks = spark.sparkContext.broadcast(_rank_file(vocabulary))
 
     @F.pandas_udf("binary")

@@ -8,7 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.session import shared_dir
+from textmill.session import shared_dir, ship_package
+
+
+#: Rows that Python tasks get at once; documents are long, and a batch has to fit into memory.
+ROWS_PER_BATCH = 2_000
+
+
+def ready_for_python(spark: SparkSession) -> None:
+    """Make the package known to Python tasks and bound the batches that they get."""
+    ship_package(spark)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_PER_BATCH:
+        spark.conf.set(key, ROWS_PER_BATCH)
 
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, columns: list[str]) -> DataFrame:

@@ -22,8 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, stored
-from textmill.session import ship_package
+from textmill.llm.common import read_columns, ready_for_python, stored
 
 MATCH_WORDS = 10
 #: Words of items in one automaton, about.
@@ -167,7 +166,7 @@ def _match_column(text: Column, automaton: Broadcast) -> Column:
 def find_matches(docs: DataFrame, items: DataFrame, match_words: int = MATCH_WORDS) -> DataFrame:
     """``docs`` with ``n_words``, the matched ``spans`` (word positions, end exclusive) and ``matched_items``."""
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_python(spark)
     empty = F.expr("cast(array() as array<struct<first: int, end: int>>)"), F.expr("cast(array() as array<string>)")
     docs = docs.withColumns({"n_words": F.lit(0).cast("long"), "spans": empty[0], "matched_items": empty[1]})
     for number, block in enumerate(_blocks(items)):

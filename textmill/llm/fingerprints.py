@@ -21,8 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, spread
-from textmill.session import ship_package
+from textmill.llm.common import read_columns, ready_for_python, spread
 
 #: One hash in so many is kept.
 SCALE = 16
@@ -111,7 +110,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edited text has its last third replaced by the start of the next
     document in descending id order; the lowest is followed by the highest.
     """
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         following, following_sketch = "", sketch("")

@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns
-from textmill.session import ship_package
+from textmill.llm.common import read_columns, ready_for_python
 
 #: Elements whose content isn't text of the page, or never part of an article.
 NEVER_TEXT = frozenset(
@@ -181,7 +180,7 @@ def main_text(html: str | None) -> str:
 
 
 def text_column(spark: SparkSession, html: Column) -> Column:
-    ship_package(spark)
+    ready_for_python(spark)
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:

@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, residue
-from textmill.session import ship_package
+from textmill.llm.common import read_columns, ready_for_python, residue
 
 BUCKETS = 1 << 15
 #: About so many texts of each language are learned from, picked by a hash of their id.
@@ -60,7 +59,7 @@ class LanguageModel:
 
 def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a bounded sample of ``labelled``; ``doc_id`` only picks the sample."""
-    ship_package(labelled.sparkSession)
+    ready_for_python(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
@@ -88,7 +87,7 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
 
 def language_column(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred`` and ``score``."""
-    ship_package(spark)
+    ready_for_python(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

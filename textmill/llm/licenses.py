@@ -20,8 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns
-from textmill.session import ship_package
+from textmill.llm.common import read_columns, ready_for_python
 
 #: The least Dice coefficient of a match.
 LIKENESS = 0.8
@@ -105,7 +104,7 @@ class TemplateIndex:
 
 def license_column(spark: SparkSession, text: Column, templates: list[tuple[str, str]], limit: float = LIKENESS) -> Column:
     """An array of ``license`` and ``likeness`` for each text."""
-    ship_package(spark)
+    ready_for_python(spark)
     index = spark.sparkContext.broadcast(TemplateIndex(templates, limit))
 
     @F.pandas_udf("array<struct<license: string, likeness: double>>")

@@ -32,8 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, stored
-from textmill.session import ship_package
+from textmill.llm.common import read_columns, ready_for_python, stored
 
 #: Pieces with fewer words go on until the next break.
 LINE_WORDS = 4
@@ -131,7 +130,7 @@ def without_lines(text: str, places: list[int], block_words: int = BLOCK_WORDS)
 
 def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``version`` (a hash of the text) and ``repeats``, the places of lines that an earlier document has."""
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
 
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -28,9 +28,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, stored
+from textmill.llm.common import read_columns, ready_for_python, stored
 from textmill.llm.components import connected_components
-from textmill.session import ship_package
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -55,7 +54,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 def fingerprint_column(spark: SparkSession, text: Column, shingle: int = SHINGLE_WORDS) -> Column:
     """Fingerprints as signed 64-bit integers."""
-    ship_package(spark)
+    ready_for_python(spark)
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
@@ -128,7 +127,7 @@ def _grouped(spark: SparkSession, prints: DataFrame, blocks: int, distance: int)
 def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``(u, v)`` that connect all distinct fingerprints ``fp`` within ``distance`` bits."""
     spark = prints.sparkSession
-    ship_package(spark)
+    ready_for_python(spark)
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -25,8 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, residue, stored
-from textmill.session import ship_package
+from textmill.llm.common import read_columns, ready_for_python, residue, stored
 
 BUCKETS = 1 << 20
 #: About so many documents of each label are learned from, picked by a hash of their id.
@@ -34,7 +33,7 @@ DOCUMENTS_PER_LABEL = 4_000
 #: The buckets that speak most for toxicity; only these get weights.
 EVIDENCE_BUCKETS = 4_000
 #: Words whose weight one task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
@@ -128,7 +127,7 @@ def draw_sample(labels: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> Data
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> ToxicityModel:
     """Learn from the ``text`` of a bounded sample of the documents in ``labels``; ``doc_id`` only draws it."""
-    ship_package(docs.sparkSession)
+    ready_for_python(docs.sparkSession)
     drawn = F.broadcast(draw_sample(labels, per_label))  # bounded by per_label
     sample = stored(docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text"), "toxicity-sample")
     index = {b: i for i, b in enumerate(_evidence(sample, EVIDENCE_BUCKETS))}
@@ -162,7 +161,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = DOCUMENTS_PER_LAB
 
 def toxicity_column(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
     """A struct of ``score`` and ``offending``, the sentences found toxic."""
-    ship_package(spark)
+    ready_for_python(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, offending array<string>")

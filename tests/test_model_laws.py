@@ -62,7 +62,7 @@ def test_kmeans_topic_job_laws(spark, sf, tmp_path):
     space = cluster_jobs.tfidf_space(spark, sf)
     n_docs = space.tokens.count()
     sizes = {r.cluster: r.n_docs for r in top}
-    assert sum(sizes.values()) <= n_docs
+    assert sum(sizes.values()) == n_docs
     fit = cluster_jobs.kmeans_fit(spark, sf)
     counts = {r.cluster: r.n for r in fit.labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert sum(counts.values()) == n_docs

@@ -9,7 +9,6 @@ each distinct term's stem, so Python work per token is one dictionary hit.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 import pandas as pd
@@ -34,8 +33,8 @@ class Lexicons:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Lexicons":
-        """The lexicons under ``data_dir``, read once per Spark application."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        """The lexicons under ``data_dir``, read again only after their files changed."""
+        key = (spark.sparkContext.applicationId, tables.snapshot(spark, data_dir, tables.LEXICONS))
         if key not in _LOADED:
             _LOADED[key] = cls._read(spark, data_dir)
         return _LOADED[key]
@@ -55,20 +54,12 @@ class Lexicons:
 
 
 _LOADED: dict[tuple[str, str], Lexicons] = {}
-_LEMMA_BROADCASTS: dict[int, object] = {}
-
-
-def _lemma_broadcast(spark: SparkSession, lemmas: dict[str, str]):
-    key = id(lemmas)
-    if key not in _LEMMA_BROADCASTS:
-        _LEMMA_BROADCASTS[key] = spark.sparkContext.broadcast(lemmas)
-    return _LEMMA_BROADCASTS[key]
 
 
 def normalize_terms(col: Column, spark: SparkSession, lemmas: dict[str, str]) -> Column:
     """Split at single spaces; map each piece to its verb lemma, then its Porter stem."""
     ship_package(spark)
-    bc = _lemma_broadcast(spark, lemmas)
+    bc = spark.sparkContext.broadcast(lemmas)
 
     @F.pandas_udf("string")
     def _normalize(texts: pd.Series) -> pd.Series:
@@ -101,6 +92,7 @@ def clean_for_lda(col: Column, spark: SparkSession, lex: Lexicons) -> Column:
     t = T.strip_digits(t)
     t = T.strip_punctuation(t, "lda")
     t = T.collapse_whitespace(t)
+    t = T.lowercase(t)  # folding can bring capitals back, as in a trade mark sign
     t = normalize_terms(t, spark, lex.lemmas)
     return T.drop_stopwords(t, lex.stop_extended)
 
@@ -116,6 +108,7 @@ def clean_for_kmeans(col: Column, spark: SparkSession, lex: Lexicons) -> Column:
     t = T.strip_digits(t)
     t = T.strip_punctuation(t, "kmeans")
     t = T.collapse_whitespace(t)
+    t = T.lowercase(t)  # folding can bring capitals back, as in a trade mark sign
     t = normalize_terms(t, spark, lex.lemmas)
     return T.drop_stopwords(t, lex.stop_extended)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,20 @@ class TfidfSpace:
     tokens: DataFrame    # (doc_id, tokens)
     idf: DataFrame       # (term, df, idf)
     weights: DataFrame   # (doc_id, term, weight)
-    vectors: DataFrame   # (doc_id, features)
-    vocab: list[str]
+
+    @cached_property
+    def fitted(self) -> tuple[DataFrame, list[str]]:
+        """Vectors and vocabulary, built only for the estimators that need them."""
+        vectors, vocab = V.tfidf_vectors(self.tokens, self.idf)
+        return vectors.select("doc_id", "features").checkpoint(), vocab
+
+    @property
+    def vectors(self) -> DataFrame:
+        return self.fitted[0]
+
+    @property
+    def vocab(self) -> list[str]:
+        return self.fitted[1]
 
 
 _SPACES: dict[tuple, TfidfSpace] = {}
@@ -35,7 +48,7 @@ _SPACES: dict[tuple, TfidfSpace] = {}
 
 def tfidf_space(spark: SparkSession, data_dir: str) -> TfidfSpace:
     """TF-IDF of the k-means cleaned corpus, built once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, tables.snapshot(spark, data_dir))
     if key in _SPACES:
         return _SPACES[key]
     lex = C.Lexicons.load(spark, data_dir)
@@ -43,9 +56,7 @@ def tfidf_space(spark: SparkSession, data_dir: str) -> TfidfSpace:
     tokens = clean.select("doc_id", V.tfidf_tokens(F.col("clean_text"), lex.stop_extended).alias("tokens")).checkpoint()
     idf = V.idf_table(tokens).checkpoint()
     weights = V.tfidf(tokens, idf).checkpoint()
-    vectors, vocab = V.tfidf_vectors(tokens, idf)
-    vectors = vectors.select("doc_id", "features").checkpoint()
-    space = TfidfSpace(tokens, idf, weights, vectors, vocab)
+    space = TfidfSpace(tokens, idf, weights)
     _SPACES[key] = space
     return space
 
@@ -66,7 +77,7 @@ _KFITS: dict[tuple, KmeansFit] = {}
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = KMEANS_K, seed: int = KMEANS_SEED) -> KmeansFit:
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), k, seed)
+    key = (spark.sparkContext.applicationId, tables.snapshot(spark, data_dir), k, seed)
     if key in _KFITS:
         return _KFITS[key]
     space = tfidf_space(spark, data_dir)
@@ -147,7 +158,7 @@ _MB: dict[tuple, tuple] = {}
 
 
 def _minibatch(spark, data_dir, k=KMEANS_K, seed=KMEANS_SEED):
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), k, seed)
+    key = (spark.sparkContext.applicationId, tables.snapshot(spark, data_dir), k, seed)
     if key not in _MB:
         space = tfidf_space(spark, data_dir)
         centers, labels = K.minibatch_kmeans(space.weights, space.tokens, space.vocab, k=k, seed=seed)

@@ -118,7 +118,7 @@ _FITS: dict[tuple, LdaFit] = {}
 def lda_fit(spark: SparkSession, data_dir: str, k: int = LDA_TOPICS, alpha=LDA_ALPHA, eta=LDA_ETA,
             seed: int = LDA_SEED, max_iter: int = LDA_ITERATIONS) -> LdaFit:
     """Fit (once per application and settings) the LDA model on the training tokens."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), k, str(alpha), str(eta), seed, max_iter)
+    key = (spark.sparkContext.applicationId, tables.snapshot(spark, data_dir), k, str(alpha), str(eta), seed, max_iter)
     if key in _FITS:
         return _FITS[key]
     tokens = lda_training_tokens(spark, data_dir).checkpoint()

@@ -42,6 +42,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+LEXICONS = ("stop_terms", "contraction_forms", "char_folds", "term_lemmas", "term_tags")
+
+
+def snapshot(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("posts", *LEXICONS)) -> tuple:
+    """What identifies the present files of some tables: results derived from them
+    can be kept under it, and are not found any more once a file is added or replaced."""
+    state = []
+    for name in names:
+        files = read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state.append(tuple(files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()))
+    return (os.path.abspath(data_dir), *state)
+
+
 def latest_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``tweet_id``: the observation with the latest ``collected_at``.
 

@@ -1,4 +1,4 @@
-"""Who writes, and who is heard: author profiles, account influence and the growth of posts."""
+"""Who writes, who is heard and who copies: author profiles, influence, copy campaigns and the growth of posts."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions import patterns as P
+from textmill.operators import cleaning as C
 from textmill.operators import engagement, network
 from textmill.operators import entities as E
+from textmill.operators import vectors as V
+from textmill.operators.near_duplicates import near_duplicate_groups
 from textmill.plans.entity_jobs import RETWEETS_SQL
-from textmill.session import run_dir
+from textmill.session import run_dir, stored
 from textmill.sources import exports as X
 from textmill.sources import tables
 
@@ -60,6 +63,23 @@ def account_influence_job(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def near_duplicate_posts(spark: SparkSession, data_dir: str, similarity: float = 0.8) -> DataFrame:
+    """Copy campaigns: posts whose cleaned texts have nearly the same words, with their group's size and authors.
+
+    Posts found by keyword search count too, unless the posts table has them.
+    """
+    posts = tables.corpus(spark, data_dir, ["author_id"])
+    found = tables.read_table(spark, data_dir, "keyword_posts").select(F.col("post_id").alias("doc_id"), F.col("content").alias("text"), "author_id")
+    known = tables.read_table(spark, data_dir, "posts").select(F.col("tweet_id").alias("doc_id"))
+    lex = C.Lexicons.load(spark, data_dir)
+    clean = C.clean_for_kmeans(F.col("text"), spark, lex)
+    docs = posts.unionByName(found.join(known, "doc_id", "left_anti")).select("doc_id", "author_id", clean.alias("clean_text"))
+    tokens = V.tfidf_tokens(F.col("clean_text"), lex.stop_extended)
+    grouped = stored(near_duplicate_groups(docs.select("doc_id", "author_id", tokens.alias("tokens")), similarity), "near-duplicates")
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"), F.count_distinct("author_id").alias("authors"))
+    return grouped.join(sizes.where("group_size > 1"), "group_id").select("doc_id", "group_id", "group_size", "authors")
+
+
 def engagement_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retweet and like counts of every post at each time it was observed, with the growth in between."""
     records = X.validated(tables.read_table(spark, data_dir, "post_exports"), ["exported_at"]).where("outcome = 'valid'")

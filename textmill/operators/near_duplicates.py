@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from textmill.operators.network import connected_components
 from textmill.session import stored
 
-BANDS = 20
+BANDS = 40
 #: Minima that the members of a bucket share, from wide to narrow.
-BUCKET_MINIMA = (3, 5, 8)
+BUCKET_MINIMA = (5, 8)
 
 
 def _buckets(words: Column) -> Column:

@@ -124,8 +124,9 @@ def lda_fit(spark: SparkSession, data_dir: str, k: int = LDA_TOPICS, alpha=LDA_A
     tokens = lda_training_tokens(spark, data_dir).checkpoint()
     vocab = V.build_vocabulary(tokens).checkpoint()
     vocab_list = V.vocabulary_list(vocab.select(F.col("term_id"), "term"), "term")
-    counts = V.count_vectors(tokens, vocab_list).withColumn("n_tokens", F.size("tokens")).checkpoint()
+    counts = V.count_vectors(tokens, vocab_list).withColumn("n_tokens", F.size("tokens")).checkpoint().cache()  # every iteration reads it
     model = TP.fit_lda(counts, k, alpha, eta, seed, max_iter)
+    counts.unpersist()
     phi = TP.topic_term_table(model, vocab).checkpoint()
     fit = LdaFit(model, vocab, counts, tokens, TP.prior(alpha, k), phi)
     _FITS[key] = fit

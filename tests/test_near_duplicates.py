@@ -48,8 +48,9 @@ def test_groups_of_whole_tables(spark, folder):
     d = os.path.join(data_root(), folder)
     got = {r.doc_id: r for r in author_jobs.near_duplicate_posts(spark, d).collect()}
     lex = cleaning.Lexicons.load(spark, d)
-    posts = tables.corpus(spark, d).unionByName(
-        tables.read_table(spark, d, "keyword_posts").select(F.col("post_id").alias("doc_id"), F.col("content").alias("text")))
+    posts = tables.corpus(spark, d)
+    found = tables.read_table(spark, d, "keyword_posts").select(F.col("post_id").alias("doc_id"), F.col("content").alias("text"))
+    posts = posts.unionByName(found.join(posts, "doc_id", "left_anti"))
     clean = cleaning.cleaned(posts, "kmeans", lex)
     tokens = clean.select("doc_id", vectors.tfidf_tokens(F.col("clean_text"), lex.stop_extended).alias("tokens")).collect()
     holders = {}
@@ -61,8 +62,7 @@ def test_groups_of_whole_tables(spark, folder):
     ids = [min(holders[s]) for s in sets]
     group = {i: got[i].group_id if i in got else i for i in ids}
     lost = sum(group[ids[a]] != group[ids[b]] for a, b in links)
-    print(folder, len(links), "links", lost, "lost")
-    assert links and lost <= 0.05 * len(links)
+    assert links and lost <= 0.01 * len(links)
     exact = dict(zip(ids, components(len(sets), links), strict=True))
     assert all(exact[i] == exact[group[i]] for i in ids)
     for own in holders.values():

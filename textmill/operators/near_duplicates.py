@@ -2,9 +2,10 @@
 
 Texts with equal word sets count once.  MinHash brings similar sets together:
 in several bands, sets that agree on the band's minima share a bucket.  Each is
-compared with one member of its bucket, drawn by hash, and with one of each
-narrower bucket that more minima define.  So the work grows with the number of
-sets, however large a bucket is, and chains of verified links join the rest.
+compared with three members of its bucket: the shortest, the longest and one drawn
+by hash.  A text that many others only add words to, or leave words out of, thus
+meets them all.  So the work grows with the number of sets, however large a bucket
+is, and chains of verified links join the rest.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ def _buckets(words: Column) -> Column:
     """The keys of all buckets that a word set is in."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
 
+    def minimum(band: Column, number: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, band, F.lit(number))))
+
     def keys(band: Column) -> Column:
-        minima = [F.array_min(F.transform(hashes, lambda h, i=i: F.xxhash64(h, band, F.lit(i)))) for i in range(max(BUCKET_MINIMA))]
+        minima = [minimum(band, i) for i in range(max(BUCKET_MINIMA))]
         return F.transform(F.array(F.array(*minima)), lambda m: F.array(*[F.xxhash64(band, F.slice(m, 1, n)) for n in BUCKET_MINIMA]))
 
     return F.array_distinct(F.flatten(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), keys))))
@@ -35,8 +39,11 @@ def similar_sets(sets: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Links ``(u, v)`` between ``sets (set_id, words)`` that share at least ``similarity`` of their union."""
     placed = sets.select("set_id", F.size("words").alias("n"), F.explode(_buckets(F.col("words"))).alias("bucket"))
     placed = stored(placed, "word-set-buckets")
-    drawn = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("set_id", "bucket"), "set_id", "n")).alias("drawn"), F.count("*").alias("size"))
-    drawn = stored(drawn.where("size > 1").select("bucket", F.col("drawn.set_id").alias("other"), F.col("drawn.n").alias("m")), "drawn-sets")
+    by_hash = F.xxhash64("set_id", "bucket")
+    own, by_size = F.struct(F.col("set_id").alias("other"), F.col("n").alias("m")), F.struct("n", by_hash)
+    drawn = placed.groupBy("bucket").agg(
+        F.array(F.min_by(own, by_size), F.max_by(own, by_size), F.min_by(own, by_hash)).alias("drawn"), F.count("*").alias("size"))
+    drawn = stored(drawn.where("size > 1").select("bucket", F.inline(F.array_distinct("drawn"))), "drawn-sets")
     close = F.least("n", "m") / F.greatest("n", "m") >= similarity
     met = placed.join(drawn, "bucket").where((F.col("set_id") != F.col("other")) & close)
     pairs = met.select(F.least("set_id", "other").alias("u"), F.greatest("set_id", "other").alias("v")).distinct()

@@ -50,6 +50,14 @@ def spread(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with every column but the ``used`` ones renamed, so that none clashes with an operator's own.
+
+    ``result.select(...).toDF(*docs.columns)`` brings the names back.
+    """
+    return docs.toDF(*[c if c in used else f"aside_{i}" for i, c in enumerate(docs.columns)])
+
+
 def with_length(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` brought up to date after ``text`` was changed."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, ready_for_python, stored
+from textmill.llm.common import read_columns, ready_for_python, set_aside, stored
 
 MATCH_WORDS = 10
 #: Words of items in one automaton, about.
@@ -164,11 +164,16 @@ def _match_column(text: Column, automaton: Broadcast) -> Column:
 
 
 def find_matches(docs: DataFrame, items: DataFrame, match_words: int = MATCH_WORDS) -> DataFrame:
-    """``docs`` with ``n_words``, the matched ``spans`` (word positions, end exclusive) and ``matched_items``."""
+    """``docs`` with ``n_words``, the matched ``spans`` (word positions, end exclusive) and ``matched_items``.
+
+    Columns of those names that ``docs`` already has are replaced.
+    """
     spark = docs.sparkSession
     ready_for_python(spark)
     empty = F.expr("cast(array() as array<struct<first: int, end: int>>)"), F.expr("cast(array() as array<string>)")
-    docs = docs.withColumns({"n_words": F.lit(0).cast("long"), "spans": empty[0], "matched_items": empty[1]})
+    added = ["n_words", "spans", "matched_items"]
+    names = docs.drop(*added).columns
+    docs = set_aside(docs.drop(*added), "text").withColumns({"n_words": F.lit(0).cast("long"), "spans": empty[0], "matched_items": empty[1]})
     for number, block in enumerate(_blocks(items)):
         if number:
             docs = stored(docs, "decontamination")  # one automaton in memory at a time
@@ -178,7 +183,7 @@ def find_matches(docs: DataFrame, items: DataFrame, match_words: int = MATCH_WOR
             "spans": F.concat("spans", "_found.spans"),
             "matched_items": F.array_union("matched_items", "_found.matched_items"),
         }).drop("_found")
-    return docs
+    return docs.toDF(*names, *added)
 
 
 def covered_words(spans: list[tuple[int, int]]) -> int:
@@ -203,7 +208,8 @@ def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
 
 def remove_matches(docs: DataFrame, items: DataFrame, match_words: int = MATCH_WORDS) -> DataFrame:
     """``docs`` with every matched span cut from ``text``; the other columns stay as they are."""
-    found = find_matches(docs.select("*"), items, match_words)
+    plain = set_aside(docs, "text")
+    found = find_matches(plain, items, match_words)
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -211,7 +217,7 @@ def remove_matches(docs: DataFrame, items: DataFrame, match_words: int = MATCH_W
 
     hit = F.size("spans") > 0
     cleaned = F.when(hit, cut(F.when(hit, F.col("text")), "spans")).otherwise(F.col("text"))
-    return found.withColumn("text", cleaned).select(docs.columns)
+    return found.withColumn("text", cleaned).select(plain.columns).toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.common import read_columns, ready_for_python, stored
+from textmill.llm.common import read_columns, ready_for_python, set_aside, stored
 
 #: Pieces with fewer words go on until the next break.
 LINE_WORDS = 4
@@ -162,7 +162,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``docs`` with repeated blocks cut from ``text``, and ``lines_removed``."""
+    """``docs`` with repeated blocks cut from ``text``, and ``lines_removed``, which replaces a column of that name."""
+    names = docs.drop("lines_removed").columns
+    docs = set_aside(docs.drop("lines_removed"), "doc_id", "text")
     repeats = find_repeats(docs).withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     joined = docs.join(repeats, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
 
@@ -174,8 +176,8 @@ def drop_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> Data
     hit = F.col("repeats").isNotNull()
     joined = joined.withColumn("_cut", cut(F.when(hit, docs["text"]), "repeats"))
     cleaned = F.when(hit, F.col("_cut.text")).otherwise(docs["text"])
-    columns = [cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, F.col("_cut.removed").alias("lines_removed"))
+    columns = [cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns]
+    return joined.select(*columns, F.col("_cut.removed")).toDF(*names, "lines_removed")
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,7 +184,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: in
     rows = grouped_rows(docs, shingle, distance)
     best = rows.groupBy("root").agg(F.min(F.struct("doc_id", "version")).alias("best"))
     best = stored(best.select(F.col("best.doc_id").alias("_id"), F.col("best.version").alias("_version")).distinct(), "simhash-kept")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version"))
+    same = docs["doc_id"].eqNullSafe(best["_id"]) & (F.xxhash64(docs["text"]) == best["_version"])
     return docs.join(best, same, "left_semi")
 
 

@@ -190,5 +190,4 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the toxic ones."""
     model = train(docs, training_labels(labels))
-    scored = docs.withColumn("_toxicity", toxicity_column(docs.sparkSession, F.col("text"), model)["score"])
-    return scored.where(F.col("_toxicity") < 0.5).drop("_toxicity")
+    return docs.where(toxicity_column(docs.sparkSession, F.col("text"), model)["score"] < 0.5)

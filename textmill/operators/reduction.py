@@ -1,52 +1,43 @@
-"""Dimension reduction of TF-IDF rows: truncated SVD and a 2-D document map.
+"""Truncated SVD of TF-IDF rows.
 
 The SVD runs MLlib's distributed ARPACK solver (``RowMatrix.computeSVD``):
 each iteration multiplies by A^T A in one pass over the rows, and only the
 vocabulary x d right singular vectors reach the driver.  Coordinates are
-A V, computed by joining the rows' terms to the broadcast singular vectors.
+A V, computed by joining the rows' terms to the singular vectors.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.mllib.linalg import Vectors as MLlibVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.session import ship_package
-
-
 # Basis tables (terms x dimensions) up to this many cells are broadcast; larger ones are shuffle-joined.
 BASIS_BROADCAST_CELLS = 4_000_000
 
 
-def _project(weights: DataFrame, docs: DataFrame, vocab: list[str], basis: np.ndarray) -> DataFrame:
-    spark = weights.sparkSession
+def _project(cells: DataFrame, docs: DataFrame, basis: np.ndarray) -> DataFrame:
     d = basis.shape[1]
-    rows = [(vocab[i], [float(x) for x in basis[i]]) for i in range(len(vocab)) if np.any(basis[i])]
-    cells = spark.createDataFrame(rows, "term string, v array<double>")
-    side = F.broadcast(cells) if len(rows) * d <= BASIS_BROADCAST_CELLS else cells
-    prod = weights.join(side, "term").select(
-        "doc_id", F.transform("v", lambda x: x * F.col("weight")).alias("p"))
+    used = np.flatnonzero(basis.any(axis=1))
+    rows = [(int(i), basis[i].tolist()) for i in used]
+    table = cells.sparkSession.createDataFrame(rows, "term_id int, v array<double>")
+    side = F.broadcast(table) if len(rows) * d <= BASIS_BROADCAST_CELLS else table
+    moved = cells.join(side, "term_id")
+    sums = [F.sum(F.get("v", j) * F.col("value")) for j in range(d)]
+    summed = moved.groupBy("doc_id").agg(F.array(*sums).alias("coords"))
     zero = F.array(*[F.lit(0.0)] * d)
-    summed = prod.groupBy("doc_id").agg(
-        F.aggregate(F.collect_list("p"), zero, lambda acc, a: F.zip_with(acc, a, lambda x, y: x + y)).alias("coords"))
-    return docs.select("doc_id").join(summed, "doc_id", "left").select(
-        "doc_id", F.coalesce("coords", zero).alias("coords"))
+    return docs.select("doc_id").join(summed, "doc_id", "left").select("doc_id", F.coalesce("coords", zero).alias("coords"))
 
 
-def right_singular_vectors(weights: DataFrame, vocab: list[str], d: int) -> tuple[np.ndarray, np.ndarray]:
+def right_singular_vectors(vectors: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
     """(singular values, vocabulary x d right singular vectors), signs fixed so
     each vector's largest-magnitude entry is positive."""
-    spark = weights.sparkSession
-    ship_package(spark)
-    index = {t: i for i, t in enumerate(vocab)}
-    size = len(vocab)
-    bc = spark.sparkContext.broadcast(index)
-    rows = (weights.groupBy("doc_id").agg(F.collect_list(F.struct("term", "weight")).alias("tw")).rdd
-            .map(lambda r: MLlibVectors.sparse(size, sorted((bc.value[t.term], t.weight) for t in r.tw))))
-    svd = RowMatrix(rows, numCols=size).computeSVD(d, computeU=False)
+    rows = MLUtils.convertVectorColumnsFromML(vectors.select("features"), "features").cache()  # read by every iteration
+    matrix = RowMatrix(rows)
+    svd = matrix.computeSVD(min(d, matrix.numCols()), computeU=False)
+    rows.unpersist()
     v = np.array(svd.V.toArray(), copy=True)
     s = np.array(svd.s.toArray(), copy=True)
     for j in range(v.shape[1]):
@@ -59,37 +50,10 @@ def right_singular_vectors(weights: DataFrame, vocab: list[str], d: int) -> tupl
     return s, v
 
 
-def truncated_svd(weights: DataFrame, docs: DataFrame, vocab: list[str], d: int = 10) -> DataFrame:
-    """``(doc_id, coords)``: rows of U S for the ``d`` leading singular values."""
-    _, v = right_singular_vectors(weights, vocab, d)
-    return _project(weights, docs, vocab, v)
-
+def truncated_svd(cells: DataFrame, vectors: DataFrame, d: int = 10) -> DataFrame:
+    """``(doc_id, coords)``: rows of U S for the ``d`` leading singular values.
 
-def neighbor_map(weights: DataFrame, docs: DataFrame, vocab: list[str], d: int = 10) -> DataFrame:
-    """2-D map: the ``d``-dimensional latent coordinates scaled to unit length
-    (so nearness follows the cosine of the latent topics), then projected on
-    their two principal axes.  The 2 x d-sized moments come from one
-    aggregation; documents without terms sit at the origin."""
-    coords = truncated_svd(weights, docs, vocab, d)
-    norm = F.sqrt(F.aggregate("coords", F.lit(0.0), lambda a, x: a + x * x))
-    unit = coords.select("doc_id", F.when(norm > 0, F.transform("coords", lambda x: x / norm))
-                         .otherwise(F.col("coords")).alias("u")).cache()
-    sums = unit.select(*[F.sum(F.get("u", i)).alias(f"m{i}") for i in range(d)],
-                       *[F.sum(F.get("u", i) * F.get("u", j)).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)],
-                       F.count(F.lit(1)).alias("n")).first()
-    n = max(sums["n"], 1)
-    mean = np.array([sums[f"m{i}"] or 0.0 for i in range(d)]) / n
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = (sums[f"c{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
-    vals, vecs = np.linalg.eigh(cov)
-    axes = vecs[:, np.argsort(vals)[::-1][:2]]
-    for j in range(2):
-        i = int(np.argmax(np.abs(axes[:, j])))
-        if axes[i, j] < 0:
-            axes[:, j] = -axes[:, j]
-    proj = [F.aggregate(F.zip_with("u", F.array(*[F.lit(float(x)) for x in axes[:, j]]), lambda a, b: a * b),
-                        F.lit(0.0), lambda acc, x: acc + x) for j in range(2)]
-    centre = [float(mean @ axes[:, j]) for j in range(2)]
-    return unit.select("doc_id", F.array(proj[0] - centre[0], proj[1] - centre[1]).alias("coords"))
+    ``vectors`` ``(doc_id, features)`` and ``cells`` ``(doc_id, term_id, value)`` hold the same matrix.
+    """
+    _, v = right_singular_vectors(vectors, d)
+    return _project(cells, vectors, v)

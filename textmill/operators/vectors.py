@@ -3,18 +3,17 @@
 Long tables ``(doc_id, term, value)`` are the public format.  Per-document
 counts are grouped by ``(doc_id, term)``; the corpus is already hash
 partitioned by ``doc_id``, so that grouping needs no extra shuffle.  Vectors
-are built per row by MLlib transformers (no shuffle) for the estimators.
+for the estimators are assembled from them.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-# Vocabularies handed to MLlib live on the driver; refuse absurd sizes.
-VOCABULARY_LIMIT = 2_000_000
+from textmill.session import run_dir
 
 
 def dense_ids(df: DataFrame, key: str, id_col: str, partitions: int | None = None) -> DataFrame:
@@ -82,33 +81,19 @@ def tfidf(tokens: DataFrame, idf: DataFrame | None = None) -> DataFrame:
     return raw.select("doc_id", "term", (F.col("raw") / norm).alias("weight"))
 
 
-def vocabulary_list(terms: DataFrame, term: str = "term") -> list[str]:
-    """The terms in ascending order as a driver-side list for MLlib (size-checked)."""
-    n = terms.count()
-    if n > VOCABULARY_LIMIT:
-        raise ValueError(f"vocabulary of {n} terms exceeds {VOCABULARY_LIMIT}")
-    return [r[0] for r in terms.select(term).orderBy(term).collect()]
-
-
-def count_vectors(tokens: DataFrame, vocab: list[str], out: str = "counts") -> DataFrame:
-    """Append sparse term-count vectors over ``vocab`` (index = position in ``vocab``)."""
-    model = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol=out)
-    return model.transform(tokens)
-
-
-def tfidf_vectors(tokens: DataFrame, idf: DataFrame, out: str = "features") -> tuple[DataFrame, list[str]]:
-    """Unit-length sparse TF-IDF vectors, equal to :func:`tfidf`'s rows.
-
-    Returns the vectors and the vocabulary (index order)."""
-    n_terms = idf.count()
-    if n_terms > VOCABULARY_LIMIT:
-        raise ValueError(f"vocabulary of {n_terms} terms exceeds {VOCABULARY_LIMIT}")
-    rows = idf.select("term", "idf").orderBy("term").collect()
-    vocab = [r.term for r in rows]
-    weights = DenseVector([r.idf for r in rows]) if rows else DenseVector([])
-    counts = count_vectors(tokens, vocab, "_counts") if vocab else tokens
-    if not vocab:
-        raise ValueError("empty vocabulary")
-    scaled = ElementwiseProduct(scalingVec=weights, inputCol="_counts", outputCol="_raw").transform(counts)
-    normed = Normalizer(p=2.0, inputCol="_raw", outputCol=out).transform(scaled)
-    return normed.drop("_counts", "_raw"), vocab
+def sparse_vectors(docs: DataFrame, cells: DataFrame, size: int, out: str = "features") -> DataFrame:
+    """``docs`` with an MLlib vector of length ``size`` for each ``doc_id``, from ``(doc_id, term_id, value)``.
+
+    Spark assembles the vectors, so that no vocabulary has to fit on its
+    driver: a stored struct of a sparse vector's fields reads back as a vector.
+    """
+    spark = docs.sparkSession
+    row = F.array_sort(F.collect_list(F.struct("term_id", F.col("value").cast("double").alias("value"))))
+    rows = cells.groupBy("doc_id").agg(row["term_id"].alias("_ids"), row["value"].alias("_values"))
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"),
+        F.coalesce("_ids", F.array().cast("array<int>")).alias("indices"),
+        F.coalesce("_values", F.array().cast("array<double>")).alias("values"))
+    path = run_dir(spark, "vectors")
+    docs.join(rows, "doc_id", "left").select(*[docs[c] for c in docs.columns], vector.alias(out)).write.parquet(path)
+    return spark.read.schema(StructType([*docs.schema, StructField(out, VectorUDT())])).parquet(path)

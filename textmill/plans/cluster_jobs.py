@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from textmill.operators import cleaning as C
 from textmill.operators import clustering as K
+from textmill.operators import layout as L
 from textmill.operators import metrics as M
 from textmill.operators import reduction as R
 from textmill.operators import vectors as V
-from textmill.session import run_dir
+from textmill.session import run_dir, stored
 from textmill.sources import tables
 
 KMEANS_K = 6
 KMEANS_SEED = 1
+#: Latent dimensions in which the neighbours of the 2-D map are found.
+MAP_DIMENSIONS = 30
 
 
 @dataclass
@@ -29,18 +32,24 @@ class TfidfSpace:
     weights: DataFrame   # (doc_id, term, weight)
 
     @cached_property
-    def fitted(self) -> tuple[DataFrame, list[str]]:
-        """Vectors and vocabulary, built only for the estimators that need them."""
-        vectors, vocab = V.tfidf_vectors(self.tokens, self.idf)
-        return vectors.select("doc_id", "features").checkpoint(), vocab
+    def cells(self) -> DataFrame:
+        """``(doc_id, term_id, value)``: the weights with numbered terms."""
+        terms = V.dense_ids(self.idf.select("term"), "term", "term_id")
+        return stored(self.weights.join(terms, "term").select("doc_id", "term_id", F.col("weight").alias("value")), "tfidf-cells")
 
-    @property
+    @cached_property
     def vectors(self) -> DataFrame:
-        return self.fitted[0]
+        """``(doc_id, features)`` for the estimators that need vectors."""
+        return V.sparse_vectors(self.tokens.select("doc_id"), self.cells, self.idf.count())
+
+    def reduced(self, d: int) -> DataFrame:
+        """``(doc_id, coords)`` on the ``d`` leading right singular vectors."""
+        return R.truncated_svd(self.cells, self.vectors, d)
 
-    @property
-    def vocab(self) -> list[str]:
-        return self.fitted[1]
+    @cached_property
+    def neighbor_map(self) -> DataFrame:
+        """``(doc_id, coords)`` on a plane that keeps similar posts close."""
+        return stored(L.neighbor_map(self.reduced(MAP_DIMENSIONS)), "neighbor-map")
 
 
 _SPACES: dict[tuple, TfidfSpace] = {}
@@ -161,7 +170,7 @@ def _minibatch(spark, data_dir, k=KMEANS_K, seed=KMEANS_SEED):
     key = (spark.sparkContext.applicationId, tables.snapshot(spark, data_dir), k, seed)
     if key not in _MB:
         space = tfidf_space(spark, data_dir)
-        centers, labels = K.minibatch_kmeans(space.weights, space.tokens, space.vocab, k=k, seed=seed)
+        centers, labels = K.minibatch_kmeans(space.weights, space.tokens, k=k, seed=seed)
         _MB[key] = (centers, labels.checkpoint())
     return _MB[key]
 
@@ -173,11 +182,7 @@ def minibatch_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minibatch_cluster_top_terms(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
     """The 200 heaviest final-centre terms of each mini-batch cluster."""
-    centers, labels = _minibatch(spark, data_dir)
-    vocab = tfidf_space(spark, data_dir).vocab
-    rows = [(int(c), vocab[j], float(centers[c, j])) for c in range(centers.shape[0])
-            for j in centers[c].nonzero()[0]]
-    cells = spark.createDataFrame(rows, "cluster int, term string, weight double")
+    cells, labels = _minibatch(spark, data_dir)
     sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_docs"))
     cents = cells.join(sizes, "cluster")
     return K.top_centroid_terms(cents, n)
@@ -191,21 +196,32 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_dimensions(spark: SparkSession, data_dir: str, d: int = 10) -> DataFrame:
     """Each post's coordinates on the ``d`` leading right singular vectors."""
-    space = tfidf_space(spark, data_dir)
-    return R.truncated_svd(space.weights, space.tokens.select("doc_id"), space.vocab, d)
+    return tfidf_space(spark, data_dir).reduced(d)
 
 
 def neighbor_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """2-D coordinates that keep textually similar posts close."""
+    return tfidf_space(spark, data_dir).neighbor_map
+
+
+def labelled_post_maps(spark: SparkSession, data_dir: str, k: int = KMEANS_K) -> DataFrame:
+    """Every post's place and cluster on two maps: ``linear``, of the two leading
+    singular vectors, and ``neighbor``, which keeps similar posts close."""
     space = tfidf_space(spark, data_dir)
-    return R.neighbor_map(space.weights, space.tokens.select("doc_id"), space.vocab)
+    maps = []
+    for name, coords in (("linear", stored(space.reduced(2), "linear-map")), ("neighbor", space.neighbor_map)):
+        labels = M.kmeans_dense_labels(coords, k, KMEANS_SEED)
+        shares = K.cluster_shares(labels).select("cluster", F.col("percent").alias("cluster_percent"))
+        maps.append(coords.join(labels, "doc_id").join(F.broadcast(shares), "cluster").select(
+            F.lit(name).alias("map"), "doc_id", F.get("coords", 0).alias("x"), F.get("coords", 1).alias("y"), "cluster", "cluster_percent"))
+    return maps[0].unionByName(maps[1])
 
 
 def cluster_count_selection_job(spark: SparkSession, data_dir: str, ks=range(2, 15), d: int = 10) -> DataFrame:
     """For each k: k-means cost on TF-IDF, and Gaussian-mixture mean log-likelihood,
     BIC and silhouette on the 10-D reduction."""
     space = tfidf_space(spark, data_dir)
-    coords = R.truncated_svd(space.weights, space.tokens.select("doc_id"), space.vocab, d).checkpoint()
+    coords = stored(space.reduced(d), "reduced")
     return M.cluster_count_selection(space.vectors, coords, list(ks), d, seed=KMEANS_SEED)
 
 
@@ -218,18 +234,16 @@ def mixture_sweep(spark: SparkSession, data_dir: str, ks=range(2, 15), d: int =
     """Gaussian-mixture mean log-likelihood, BIC and silhouette on the 10-D
     reduction for each k."""
     space = tfidf_space(spark, data_dir)
-    coords = R.truncated_svd(space.weights, space.tokens.select("doc_id"), space.vocab, d).checkpoint()
+    coords = stored(space.reduced(d), "reduced")
     return M.mixture_sweep(coords, list(ks), d, KMEANS_SEED)
 
 
 def space_comparison_job(spark: SparkSession, data_dir: str, k: int = KMEANS_K) -> DataFrame:
     """Silhouette of k-means clusters in the raw TF-IDF space and two 2-D maps."""
     space = tfidf_space(spark, data_dir)
-    docs = space.tokens.select("doc_id")
     raw = M.silhouette_sparse(space.weights, kmeans_fit(spark, data_dir, k).labels).select(
         F.lit("tfidf").alias("space"), "documents", "silhouette")
-    svd2 = R.truncated_svd(space.weights, docs, space.vocab, 2).checkpoint()
-    nmap = R.neighbor_map(space.weights, docs, space.vocab).checkpoint()
+    svd2, nmap = stored(space.reduced(2), "linear-map"), space.neighbor_map
     rows = [raw]
     for name, coords in (("svd_2d", svd2), ("neighbor_map", nmap)):
         labels = M.kmeans_dense_labels(coords, k, KMEANS_SEED)

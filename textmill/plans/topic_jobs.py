@@ -80,15 +80,24 @@ def merge_phrases(spark: SparkSession, data_dir: str, min_count: int = 50) -> Da
     return PH.merge_phrases(clean, phrases)
 
 
-def lda_training_tokens(spark: SparkSession, data_dir: str, lex: C.Lexicons | None = None) -> DataFrame:
-    """``(doc_id, tokens)``: merged phrases, filtered tokens, nouns only."""
-    lex = lex or C.Lexicons.load(spark, data_dir)
-    # Cleaned once and materialised: phrase mining and merging both read it.
-    clean = materialize(_clean_lda(spark, data_dir, lex))
-    phrases = PH.select_phrases(_filtered_phrases(spark, data_dir, lex, clean=clean))
+def topic_tokens(spark: SparkSession, data_dir: str, clean: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``(doc_id, tokens)`` of cleaned texts: merged phrases, filtered tokens, nouns only."""
     merged = PH.merge_phrases(clean, phrases)
     tags = tables.lexicon_frame(spark, data_dir, "term_tags", "term", "tag")
-    return C.keep_nouns(C.filter_tokens(merged, lex.stop_extended), tags)
+    return C.keep_nouns(C.filter_tokens(merged, C.Lexicons.load(spark, data_dir).stop_extended), tags)
+
+
+def _tokens_and_phrases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lex = C.Lexicons.load(spark, data_dir)
+    # Cleaned once and materialised: phrase mining and merging both read it.
+    clean = materialize(_clean_lda(spark, data_dir, lex))
+    phrases = materialize(PH.select_phrases(_filtered_phrases(spark, data_dir, lex, clean=clean)))
+    return topic_tokens(spark, data_dir, clean, phrases), phrases
+
+
+def lda_training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, tokens)`` that the LDA model is trained on."""
+    return _tokens_and_phrases(spark, data_dir)[0]
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +119,16 @@ class LdaFit:
     tokens: DataFrame
     alpha: list[float]
     phi: DataFrame
+    phrases: DataFrame
+
+
+def count_vectors(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``tokens`` with vectors of term ``counts`` and ``n_tokens``, the tokens that are in the vocabulary."""
+    bag = materialize(V.bag_of_words(tokens, vocab))
+    sizes = bag.groupBy("doc_id").agg(F.sum("tf").cast("int").alias("n_tokens"))
+    docs = tokens.join(sizes, "doc_id", "left").fillna(0, ["n_tokens"])
+    size = vocab.agg(F.max("term_id")).first()[0]
+    return V.sparse_vectors(docs, bag.select("doc_id", "term_id", F.col("tf").alias("value")), 0 if size is None else size + 1, "counts")
 
 
 _FITS: dict[tuple, LdaFit] = {}
@@ -121,14 +140,14 @@ def lda_fit(spark: SparkSession, data_dir: str, k: int = LDA_TOPICS, alpha=LDA_A
     key = (spark.sparkContext.applicationId, tables.snapshot(spark, data_dir), k, str(alpha), str(eta), seed, max_iter)
     if key in _FITS:
         return _FITS[key]
-    tokens = lda_training_tokens(spark, data_dir).checkpoint()
+    tokens, phrases = _tokens_and_phrases(spark, data_dir)
+    tokens = tokens.checkpoint()
     vocab = V.build_vocabulary(tokens).checkpoint()
-    vocab_list = V.vocabulary_list(vocab.select(F.col("term_id"), "term"), "term")
-    counts = V.count_vectors(tokens, vocab_list).withColumn("n_tokens", F.size("tokens")).checkpoint().cache()  # every iteration reads it
+    counts = count_vectors(tokens, vocab).cache()  # every iteration reads it
     model = TP.fit_lda(counts, k, alpha, eta, seed, max_iter)
     counts.unpersist()
     phi = TP.topic_term_table(model, vocab).checkpoint()
-    fit = LdaFit(model, vocab, counts, tokens, TP.prior(alpha, k), phi)
+    fit = LdaFit(model, vocab, counts, tokens, TP.prior(alpha, k), phi, phrases)
     _FITS[key] = fit
     return fit
 
@@ -194,16 +213,22 @@ def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.coherence_cv(fit.tokens, TP.top_terms(fit.phi, 20))
 
 
+def save_lda_model(fit: LdaFit, output_dir: str) -> None:
+    """Save what is needed to find the topics of other posts."""
+    fit.model.write().overwrite().save(os.path.join(output_dir, "model"))
+    fit.vocab.write.mode("overwrite").parquet(os.path.join(output_dir, "vocabulary"))
+    fit.phrases.write.mode("overwrite").parquet(os.path.join(output_dir, "phrases"))
+
+
 def lda_topic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the 9-topic model and publish each topic's top 20 terms with the
     model's c_v coherence and per-word bound.
 
-    Saves the model, the document mixtures and the vocabulary under ``output_dir``.
+    Saves the model, the vocabulary, the merged phrases and the document mixtures under ``output_dir``.
     """
     fit = lda_fit(spark, data_dir)
     out = output_dir or run_dir(spark, "lda_topic_job")
-    fit.model.write().overwrite().save(os.path.join(out, "model"))
-    fit.vocab.write.mode("overwrite").parquet(os.path.join(out, "vocabulary"))
+    save_lda_model(fit, out)
     TP.document_topics(fit.model, fit.counts, fit.alpha).write.mode("overwrite").parquet(
         os.path.join(out, "document_topics"))
     top = TP.top_terms(fit.phi, 20)
@@ -234,16 +259,15 @@ def lda_tuning_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     base = lda_fit(spark, data_dir)
     counts = base.counts.cache()
     grid = [(k, a, b) for k in topics for a in alphas for b in betas]
-    vocab = V.vocabulary_list(base.vocab.select("term"), "term")
 
     def one(i_point):
         i, (k, a, b) = i_point
         model = TP.fit_lda(counts, k, a, b, LDA_SEED, max_iter)
-        return [(i, t, term) for t, _, term in TP.top_terms_of_model(model, vocab, 20)]
+        return [(i, t, term_id) for t, term_id in TP.top_term_ids(model, 20)]
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         tops = [row for rows in pool.map(one, enumerate(grid)) for row in rows]
-    words = spark.createDataFrame(tops, "model int, topic int, term string")
+    words = spark.createDataFrame(tops, "model int, topic int, term_id int").join(base.vocab, "term_id").select("model", "topic", "term")
     coh = TP.coherence_cv(base.tokens, words).select("model", "model_coherence").distinct()
     labels = spark.createDataFrame([(i, k, a, b) for i, (k, a, b) in enumerate(grid)],
                                    "model int, topics int, alpha string, beta string")

@@ -69,6 +69,14 @@ def test_repeated_passage_stays_in_the_first_document_only(docs):
     assert "number 3" not in left[3] and left[3].startswith("own words of three") and left[3].endswith("More of three.")
 
 
+def test_text_between_repeated_lines_stays(docs):
+    head, foot = (" ".join(f"{w}{n}" for n in range(12)) for w in ("head", "foot"))
+    bodies = ["\u5929\u6c14\u5f88\u597d\u3002" * 40, "a\tb\tc\n" * 30, "\n".join(f"item {n}" for n in range(50))]
+    rows = [(n, f"{head}\n{body}\n{foot}") for n, body in enumerate(["First.", *bodies])]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs(rows)).collect()}
+    assert all(body.strip() in left[n] for n, body in enumerate(bodies, 1))
+
+
 def test_longest_rule_wins(spark):
     urls = {
         "https://www.example.com/en/1": ("example.com/en/", "block"), "http://a.www.example.com/en/": ("www.example.com/en/", "allow"),

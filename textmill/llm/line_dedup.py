@@ -1,15 +1,15 @@
 """Line deduplication by aligning documents that share lines.
 
 Text ends up repeated in the middle of a paragraph as often as on lines of its
-own.  A line here is therefore a piece of at least four words that stops at a
-line break, the end of a sentence or before a capital letter.
+own.  A line here is therefore a piece that stops at a line break, the end of a
+sentence or before a capital letter.  Every piece has its place, however short.
 
 Every shared line is traced to the first document that holds it, the one with
 the lowest id.  A later document is aligned with each such document by patience
 diff: lines that occur once on both sides are anchors, and the longest sequence
 of anchors in the same order is taken.  Runs of aligned lines of at least twenty
-words are deleted from the later document, with shorter pieces between them; a
-single line that happens to be common stays.
+words are deleted from the later document; a single line that happens to be
+common stays.
 Rare lines tie a document to few others; a line that is in very many leads to
 one document only, so the work grows with the number of lines and not with the
 pairs of their holders.
@@ -34,8 +34,6 @@ from pyspark.sql import functions as F
 
 from textmill.llm.common import read_columns, ready_for_python, set_aside, stored
 
-#: Pieces with fewer words go on until the next break.
-LINE_WORDS = 4
 #: An aligned block with fewer words stays.
 BLOCK_WORDS = 20
 
@@ -49,12 +47,9 @@ def lines_of(text: str) -> list[tuple[int, int, int]]:
     lines, start = [], 0
     for found in _BREAK.finditer(text):
         at, after = found.span()
-        words = text.count(" ", start, at) + 1
-        if words >= LINE_WORDS:
+        if words := len(text[start:at].split()):
             lines.append((start, at, words))
-            start = after
-        elif at < len(text) and text[at] == "\n":
-            start = after
+        start = after
     return lines
 
 

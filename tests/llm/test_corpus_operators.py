@@ -77,6 +77,26 @@ def test_text_between_repeated_lines_stays(docs):
     assert all(body.strip() in left[n] for n, body in enumerate(bodies, 1))
 
 
+def test_common_lines_stay_unless_one_document_has_them_together(docs):
+    lines = [f"Common line {n} has a few words of its own." for n in range(6)]
+    rows = [(n, f"{line}\nOnly document {n} says this.") for n, line in enumerate(lines)]
+    rows += [(10, "\n".join(lines)), (11, "\n".join(reversed(lines))), (12, "\n".join(["New.", *lines[2:], "End."]))]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs(rows)).collect()}
+    assert left == dict(rows) | {12: "New.\nEnd."}
+
+
+def test_runs_cover_exactly_the_passages_that_one_document_has():
+    r = random.Random(3)
+    for _ in range(300):
+        sizes = [r.randint(1, 30) for _ in range(r.randint(0, 12))]
+        runs = list(zip(*(x.tolist() for x in line_dedup.runs_of(sizes, 20)), strict=True))
+        assert len(set(runs)) == len(runs) and all(sum(sizes[a:b]) >= 20 for a, b in runs)
+        for a in range(len(sizes)):
+            for b in range(a + 1, len(sizes) + 1):
+                covered = {p for x, y in runs if a <= x and y <= b for p in range(x, y)}
+                assert covered == (set(range(a, b)) if sum(sizes[a:b]) >= 20 else set())
+
+
 def test_longest_rule_wins(spark):
     urls = {
         "https://www.example.com/en/1": ("example.com/en/", "block"), "http://a.www.example.com/en/": ("www.example.com/en/", "allow"),

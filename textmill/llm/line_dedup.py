@@ -1,29 +1,24 @@
-"""Line deduplication by aligning documents that share lines.
+"""Line deduplication by runs of lines that an earlier document has.
 
 Text ends up repeated in the middle of a paragraph as often as on lines of its
 own.  A line here is therefore a piece that stops at a line break, the end of a
 sentence or before a capital letter.  Every piece has its place, however short.
 
-Every shared line is traced to the first document that holds it, the one with
-the lowest id.  A later document is aligned with each such document by patience
-diff: lines that occur once on both sides are anchors, and the longest sequence
-of anchors in the same order is taken.  Runs of aligned lines of at least twenty
-words are deleted from the later document; a single line that happens to be
-common stays.
-Rare lines tie a document to few others; a line that is in very many leads to
-one document only, so the work grows with the number of lines and not with the
-pairs of their holders.
+A run is the shortest row of neighbouring lines, from a line on or up to it, that
+has at least twenty words.  A run is deleted if one earlier document, by id, has
+the same lines next to each other in the same order.  The runs of a longer
+repeated passage cover it from its first line to its last, wherever it stands.  Common
+lines that stand apart, or together only here, stay.  White space makes no difference.
+The work grows with the number of lines and not with the pairs of their holders.
 
 A document never loses lines to itself or to a later one, so one copy of each
 line stays.  Null texts and rows without an id are left alone.  A copy of an
-earlier document keeps its row, with what can't be aligned as its text.
+earlier document keeps its row, with an empty text if it has a run.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,142 +29,97 @@ from pyspark.sql import functions as F
 
 from textmill.llm.common import read_columns, ready_for_python, set_aside, stored
 
-#: An aligned block with fewer words stays.
+#: A repeated passage with fewer words stays.
 BLOCK_WORDS = 20
 
 _BREAK = re.compile(r"\n\s*|(?<=[.!?])[^\S\n]+|[^\S\n]+(?=[A-Z\u00c0-\u00d6\u00d8-\u00de\u0391-\u03a9\u0410-\u042f])|$")
 
-_SPACE = re.compile(r"\s*")
 
-
-def lines_of(text: str) -> list[tuple[int, int, int]]:
-    """Start, end and number of words of each line; the end has no white space."""
+def lines_of(text: str) -> list[tuple[int, str, int]]:
+    """Start, words and number of words of each line."""
     lines, start = [], 0
     for found in _BREAK.finditer(text):
         at, after = found.span()
-        if words := len(text[start:at].split()):
-            lines.append((start, at, words))
+        if words := text[start:at].split():
+            lines.append((start, " ".join(words), len(words)))
         start = after
     return lines
 
 
-def longest_increasing(values: list[int]) -> list[int]:
-    """Places of a longest strictly increasing subsequence."""
-    tails: list[int] = []
-    places: list[int] = []
-    before: list[int] = []
-    for i, v in enumerate(values):
-        k = bisect_left(tails, v)
-        before.append(places[k - 1] if k else -1)
-        tails[k:k + 1], places[k:k + 1] = [v], [i]
-    out, at = [], places[-1] if places else -1
-    while at >= 0:
-        out.append(at)
-        at = before[at]
-    return out[::-1]
-
-
-def align(here: list[int], there: list[int]) -> set[int]:
-    """Places of lines of this document that patience diff aligns with the other one.
-
-    ``here`` has the ascending places of common lines, ``there`` where the other
-    document has them first.  Repeated lines are aligned if they fit between the
-    anchors around them.  Blocks that moved are aligned in further passes.
-    """
-    aligned: set[int] = set()
-    left = list(zip(here, there, strict=True))
-    while left:
-        times = Counter(b for _, b in left)
-        unique = [(a, b) for a, b in left if times[b] == 1]
-        anchors = [unique[i] for i in longest_increasing([b for _, b in unique])]
-        firsts = [a for a, _ in anchors]
-        taken = set(firsts)
-        for a, b in left:
-            if times[b] > 1:
-                k = bisect_left(firsts, a)
-                if (not k or anchors[k - 1][1] < b) and (k == len(anchors) or b < anchors[k][1]):
-                    taken.add(a)
-        if not taken:
-            taken = {left[0][0]}
-        aligned |= taken
-        left = [x for x in left if x[0] not in taken]
-    return aligned
-
-
-def aligned_lines(places: np.ndarray, first_ids: np.ndarray, first_places: np.ndarray) -> list[int]:
-    """Places of the lines of one document that align with any of the documents that had them first."""
-    by_document: dict[int, tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
-    for i in np.argsort(places, kind="stable").tolist():
-        here, there = by_document[int(first_ids[i])]
-        here.append(int(places[i]))
-        there.append(int(first_places[i]))
-    return sorted(set().union(*(align(here, there) for here, there in by_document.values())))
-
-
-def without_lines(text: str, places: list[int], block_words: int = BLOCK_WORDS) -> tuple[str, int]:
-    """The text without the blocks that the given lines form, and how many lines that are."""
+def runs_of(sizes: list[int], block_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line, and the one after the last, of each shortest run of ``block_words`` from a line on or up to it."""
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    last = np.searchsorted(ends, ends[:-1] + block_words)
+    first = np.searchsorted(ends, ends[1:] - block_words, "right") - 1
+    places = np.arange(len(sizes))
+    on, up = last <= len(sizes), first >= 0
+    # A run up to a line that is also the shortest from its first line on counts once.
+    up &= last[first] != places + 1
+    return np.concatenate([places[on], first[up]]), np.concatenate([last[on], places[up] + 1])
+
+
+def hashed_runs(text: str, block_words: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The runs of a text and their hashes."""
     lines = lines_of(text)
-    kept, reached, removed = [], 0, 0
-    block: list[int] = []
-    for place in [*places, -1]:
-        if block and place != block[-1] + 1:
-            if sum(lines[p][2] for p in block) >= block_words:
-                kept.append(text[reached : lines[block[0]][0]])
-                reached = _SPACE.match(text, lines[block[-1]][1]).end()
-                removed += len(block)
-            block = []
-        block.append(place)
+    firsts, ends = runs_of([n for _, _, n in lines], block_words)
+    digests = b"".join([xxhash.xxh64_digest(words) for _, words, _ in lines])
+    return firsts, ends, [xxhash.xxh64_intdigest(digests[8 * a : 8 * b]) for a, b in zip(firsts.tolist(), ends.tolist(), strict=True)]
+
+
+def without_runs(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
+    """The text without the lines of the given runs, and how many lines that are."""
+    starts = [*(start for start, _, _ in lines_of(text)), len(text)]
+    kept, reached, done, removed = [], 0, 0, 0
+    for first, end in sorted(runs):
+        if end > done:
+            first = max(first, done)
+            kept.append(text[reached : starts[first]])
+            reached, done, removed = starts[end], end, removed + end - first
     rest = "".join([*kept, text[reached:]])
     return (rest if rest.strip() else ""), removed
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` (a hash of the text) and ``repeats``, the places of lines that an earlier document has."""
+def find_repeats(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``doc_id``, ``version`` (a hash of the text) and ``repeats``, the runs of lines that an earlier document has."""
     ready_for_python(docs.sparkSession)
 
-    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = [[xxhash.xxh64_intdigest(t[a:b]) for a, b, _ in lines_of(t)] for t in batch["text"]]
+            if batch.empty:
+                continue
+            firsts, ends, hashes = zip(*[hashed_runs(t, block_words) for t in batch["text"]], strict=True)
             sizes = [len(h) for h in hashes]
             yield pd.DataFrame({
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
                 "version": np.repeat(batch["version"].to_numpy(), sizes),
-                "place": np.concatenate([np.arange(n) for n in sizes]),
+                "first": np.concatenate(firsts),
+                "end": np.concatenate(ends),
                 "hash": np.array([x for h in hashes for x in h], np.uint64).view(np.int64),
             })
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    each = stored(texts.mapInPandas(lines, "doc_id long, version long, place int, hash long"), "lines")
+    each = stored(texts.mapInPandas(runs, "doc_id long, version long, first int, end int, hash long"), "line-runs")
     holders = each.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    # Small tables of their own: a join of two plain shuffles can split a very common line.
-    shared = stored(holders.where("first_id < last_id").select("hash", "first_id"), "line-holders")
-    held = stored(each.join(shared, "hash"), "shared-lines")
-    origin = stored(held.where("doc_id = first_id").groupBy("hash").agg(F.min("place").alias("first_place")), "line-origins")
-    later = held.where("doc_id > first_id").join(origin, "hash")
-    own = later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "first_id", "first_place")).alias("common"))
-
-    @F.pandas_udf("array<int>")
-    def aligned(places: pd.Series, first_ids: pd.Series, first_places: pd.Series) -> pd.Series:
-        return pd.Series([aligned_lines(*x) for x in zip(places, first_ids, first_places, strict=True)], dtype=object)
-
-    found = aligned(*[F.col(f"common.{c}") for c in ("place", "first_id", "first_place")])
-    return own.select("doc_id", "version", found.alias("repeats"))
+    # Small tables of their own: a join of two plain shuffles can split a very common run.
+    shared = stored(holders.where("first_id < last_id").select("hash", "first_id"), "run-holders")
+    later = each.join(shared, "hash").where("doc_id > first_id")
+    return later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "end")).alias("repeats"))
 
 
 def drop_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with repeated blocks cut from ``text``, and ``lines_removed``, which replaces a column of that name."""
     names = docs.drop("lines_removed").columns
     docs = set_aside(docs.drop("lines_removed"), "doc_id", "text")
-    repeats = find_repeats(docs).withColumnsRenamed({"doc_id": "_id", "version": "_version"})
+    repeats = find_repeats(docs, block_words).withColumnsRenamed({"doc_id": "_id", "version": "_version"})
     joined = docs.join(repeats, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
 
     @F.pandas_udf("text string, removed int")
-    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        done = [(None, 0) if t is None else without_lines(t, list(p), block_words) for t, p in zip(texts, places, strict=True)]
+    def cut(texts: pd.Series, firsts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        done = [(None, 0) if t is None else without_runs(t, list(zip(a, b, strict=True))) for t, a, b in zip(texts, firsts, ends, strict=True)]
         return pd.DataFrame(done, columns=["text", "removed"])
 
     hit = F.col("repeats").isNotNull()
-    joined = joined.withColumn("_cut", cut(F.when(hit, docs["text"]), "repeats"))
+    joined = joined.withColumn("_cut", cut(F.when(hit, docs["text"]), "repeats.first", "repeats.end"))
     cleaned = F.when(hit, F.col("_cut.text")).otherwise(docs["text"])
     columns = [cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns]
     return joined.select(*columns, F.col("_cut.removed")).toDF(*names, "lines_removed")

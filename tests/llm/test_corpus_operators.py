@@ -97,6 +97,20 @@ def test_runs_cover_exactly_the_passages_that_one_document_has():
                 assert covered == (set(range(a, b)) if sum(sizes[a:b]) >= 20 else set())
 
 
+def test_repeated_lists_and_scripts_without_spaces_are_found(docs):
+    han, thai = ("".join(chr(start + n * 7 % 40) for n in range(150)) for start in (0x4E00, 0x0E01))
+    passages = [
+        "\n".join(f"item {n}" for n in range(40)), "\n".join(f"{n}\t{n * n}" for n in range(40)),
+        "\u3002".join(han[n : n + 15] for n in range(0, 150, 15)) + "\u3002", " ".join(thai[n : n + 15] for n in range(0, 150, 15)),
+    ]
+    rows = [(n, f"{own}\n{p}") for n, (own, p) in enumerate((own, p) for own in ("One.", "The other\none.") for p in passages)]
+    left = {r["doc_id"]: r["text"].strip() for r in line_dedup.drop_repeated_lines(docs(rows)).collect()}
+    assert left == dict(rows[:4]) | {n: "The other\none." for n in range(4, 8)}
+    # A passage inside a paragraph, without white space around it.
+    inside = [(1, passages[2]), (2, f"\u65b0\u3002{passages[2]}\u5b8c")]
+    assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs(inside)).collect()} == {1: passages[2], 2: "\u65b0\u3002\u5b8c"}
+
+
 def test_longest_rule_wins(spark):
     urls = {
         "https://www.example.com/en/1": ("example.com/en/", "block"), "http://a.www.example.com/en/": ("www.example.com/en/", "allow"),

@@ -8,7 +8,8 @@ A run is the shortest row of neighbouring lines, from a line on or up to it, tha
 has at least twenty words.  A run is deleted if one earlier document, by id, has
 the same lines next to each other in the same order.  The runs of a longer
 repeated passage cover it from its first line to its last, wherever it stands.  Common
-lines that stand apart, or together only here, stay.  White space makes no difference.
+lines that stand apart, or together only here, stay.  White space makes no difference.  In scripts without spaces sentence marks
+end a line, and words are counted by their usual length.
 The work grows with the number of lines and not with the pairs of their holders.
 
 A document never loses lines to itself or to a later one, so one copy of each
@@ -33,15 +34,25 @@ from textmill.llm.common import read_columns, ready_for_python, set_aside, store
 BLOCK_WORDS = 20
 
 _BREAK = re.compile(r"\n\s*|(?<=[.!?])[^\S\n]+|[^\S\n]+(?=[A-Z\u00c0-\u00d6\u00d8-\u00de\u0391-\u03a9\u0410-\u042f])|$")
+#: Scripts without spaces between words: Chinese and Japanese, and those from Thai to Khmer with longer words.
+_HAN = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_THAI = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"
+_UNSPACED = re.compile(f"[{_HAN}{_THAI}]")
+_HAN_WORD, _THAI_WORD = re.compile(f"[{_HAN}]{{1,2}}"), re.compile(f"[{_THAI}]{{1,4}}")
+_UNSPACED_BREAK = re.compile(f"(?<=[\u3002\uff01\uff1f\uff1b\u104b\u17d4])|(?<=[{_THAI}])[^\\S\\n]+|{_BREAK.pattern}")
 
 
 def lines_of(text: str) -> list[tuple[int, str, int]]:
     """Start, words and number of words of each line."""
     lines, start = [], 0
-    for found in _BREAK.finditer(text):
+    unspaced = not text.isascii() and _UNSPACED.search(text)
+    for found in (_UNSPACED_BREAK if unspaced else _BREAK).finditer(text):
         at, after = found.span()
         if words := text[start:at].split():
-            lines.append((start, " ".join(words), len(words)))
+            line, size = " ".join(words), len(words)
+            if unspaced:
+                size = max(size, len(_HAN_WORD.findall(line)) + len(_THAI_WORD.findall(line)))
+            lines.append((start, line, size))
         start = after
     return lines
 

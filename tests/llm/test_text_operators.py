@@ -92,6 +92,17 @@ def test_main_text_of_made_up_pages():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_long_articles_keep_their_title_lead_and_end():
+    menu = "<div><ul>" + "".join(f"<li><a href='/{n}'>Link {n}</a></li>" for n in range(9)) + "</ul></div>"
+    for count in (3, 20, 200):
+        body = [f"Paragraph {n}, with some words, and a few more of them." for n in range(count)]
+        inner = "<div>" + "".join(f"<p>{x}</p>" for x in body) + "</div>"
+        for open_, close in (("<article>", "</article>"), ("<main>", "</main>"), ("<div>", "</div>"), ("<div><div>", "</div></div>")):
+            for within in (inner, f"<div>{inner}</div>"):
+                page = f"<body>{menu}{open_}<h1>Title</h1><p>The lead.</p>{within}<section><h2>Note</h2><p>Short.</p></section><p>The end.</p>{close}</body>"
+                assert html_text.main_text(page).split("\n") == ["Title", "The lead.", *body, "Note", "Short.", "The end."]
+
+
 def test_licences_by_brute_force():
     index = licenses.TemplateIndex(licenses.TEMPLATES)
     for name, text in licenses.TEMPLATES:

@@ -2,8 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it, half as many for each level up.  An element's points
-are discounted by the share of its text that is in links.  The best element
-is taken as the article, with those of its siblings that score like it.
+are discounted by the share of its text that is in links.  The <article> or
+<main> around the best element is taken.  Without one it is the best element,
+with the headings, paragraphs and other prose beside it and beside the elements
+around it, as long as these hold little else.
 Menus, forms, scripts and other parts that never hold an article are left out
 before.
 
@@ -15,6 +17,7 @@ Pages of any nesting depth are read without recursion.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -46,20 +49,33 @@ SCOPES = frozenset("ul ol dl table article section div body html main td th bloc
 #: Added to the score of elements that are there to hold an article.
 ARTICLE_BONUS = {"article": 25.0, "main": 15.0}
 
+#: The largest share of links in text beside the best element.
+MOST_LINKS = 0.25
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold text of an article, however short it is.
+PROSE = HEADINGS | frozenset("p pre blockquote ul ol dl table figure hgroup".split())
+#: Text of this many characters, or that ends like a sentence, is prose in other elements too.
+PROSE_CHARS = 80
+
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "chars", "link_chars", "points", "skipped")
+    __slots__ = ("tag", "parent", "chars", "link_chars", "points", "skipped", "around", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, around: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.skipped, self.around = tag, parent, skipped, around
+        self.prose = tag in PROSE
         self.chars = self.link_chars = 0
         self.points = ARTICLE_BONUS.get(tag, 0.0)
 
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
+    def belongs(self) -> bool:
+        """Whether it is part of the article that it stands beside."""
+        return self.prose and 0 < self.chars and self.link_chars <= MOST_LINKS * self.chars
+
 
 class PageReader(HTMLParser):
     """Collects the blocks of text of a page and the element that each is in."""
@@ -68,28 +84,47 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.here = self.root = Element("", None, False)
         self.elements: list[Element] = []
-        self.blocks: list[tuple[Element, str, int]] = []
-        self.text: list[str] = []
-        self.holder, self.linked, self.links = self.root, 0, 0
+        self.pieces: list[list[tuple[str, Element, bool]]] = []
+        self.text: list[tuple[str, Element, bool]] = []
+        self.links = 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((self.holder, text, min(self.linked, len(text))))
-        self.text, self.linked = [], 0
+        if self.text:
+            self.pieces.append(self.text)
+        self.text = []
+
+    def blocks(self) -> list[tuple[Element, str, int]]:
+        """The element, text and characters in links of each block that isn't around the article."""
+        total, named = 0, Counter()
+        for data, element, linked in (piece for block in self.pieces for piece in block):
+            if not linked:
+                size = len(data.strip())
+                total += size
+                for word in element.around:
+                    named[word] += size
+        around = {word for word in AROUND if 2 * named[word] <= total}
+        found = []
+        for block in self.pieces:
+            block = [piece for piece in block if around.isdisjoint(piece[1].around)]
+            if text := " ".join("".join([data for data, _, _ in block]).split()):
+                found.append((block[0][1], text, min(sum(len(data.strip()) for data, _, linked in block if linked), len(text))))
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self.text.append(" ")
+        if tag == "br" and not self.here.skipped:
+            self.text.append((" ", self.here, False))
         if tag in BLOCKS:
             self.end_block()
             self.close_before(tag)
         if tag in VOID:
             return
-        named = any(k in ("class", "id", "role") and v and not AROUND.isdisjoint(_NAME_PARTS.findall(v.lower())) for k, v in attrs)
-        inside_article = tag == "header" and self.within("article")
-        skipped = self.here.skipped or tag in NEVER_TEXT or (tag == "header" and not inside_article)
-        self.here = Element(tag, self.here, skipped or (named and tag not in ("html", "body", "article", "main")))
+        skipped = self.here.skipped or tag in NEVER_TEXT or (tag == "header" and not self.within("article"))
+        around = self.here.around
+        if not skipped and tag not in ("html", "body", "article", "main"):
+            names = {name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()}
+            skipped = not AROUND.isdisjoint(_NAME_PARTS.findall(" ".join(names)))
+            around = around.union(*(AROUND.intersection(_NAME_PARTS.findall(name)) for name in names))
+        self.here = Element(tag, self.here, skipped, around)
         self.elements.append(self.here)
         self.links += tag == "a"
 
@@ -130,11 +165,34 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.here.skipped:
             return
-        if not self.text:
-            self.holder = self.here
-        self.text.append(data)
-        if self.links:
-            self.linked += len(data.strip())
+        self.text.append((data, self.here, self.links > 0))
+
+
+def article_parts(page: PageReader) -> tuple[set[Element], set[Element]]:
+    """The elements that make up the article, and those around them whose own loose text belongs to it."""
+    holders = [e for e in page.elements if e.tag in BLOCKS and e.tag not in ("html", "p")]
+    best = max(holders, key=Element.score, default=page.root)
+    if best.score() == 0:
+        return {page.root}, set()
+    for tag in ARTICLE_BONUS:
+        at: Element | None = best
+        while at and at.tag != tag:
+            at = at.parent
+        if at and at.link_chars <= max(MOST_LINKS * at.chars, best.link_chars):
+            return {at}, set()
+    beside: dict[Element, list[Element]] = defaultdict(list)
+    for element in page.elements:
+        if element.tag in BLOCKS:
+            beside[element.parent].append(element)
+    least = max(10.0, 0.2 * best.score())
+    kept, outer, at = {best}, set(), best
+    while at.parent:
+        kept.update(e for e in beside[at.parent] if e is not at and (e.belongs() or (at is best and e.score() >= least)))
+        at = at.parent
+        outer.add(at)
+        if at.tag in ARTICLE_BONUS or at.parent and 2 * (at.chars - at.link_chars) < at.parent.chars - at.parent.link_chars:
+            break
+    return kept, outer
 
 
 def main_text(html: str | None) -> str:
@@ -143,14 +201,17 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    for holder, text, linked in page.blocks:
+    blocks = []
+    for holder, text, linked in page.blocks():
         holder.chars += len(text)
         holder.link_chars += linked
         share = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         at = holder
         while at.parent and at.tag not in BLOCKS:
             at = at.parent
-        if at.tag in ("p", "pre", "li") or at.tag[:1] == "h" and at.tag[1:].isdigit():
+        at.prose |= len(text) >= PROSE_CHARS or text[-1] in ".!?\u2026\u3002"
+        blocks.append((holder, at, text, linked))
+        if at.tag in ("p", "pre", "li") or at.tag in HEADINGS:
             at = at.parent
         while at and share > 0.01:
             at.points += share
@@ -158,23 +219,18 @@ def main_text(html: str | None) -> str:
     for element in reversed(page.elements):  # children come after their parents
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
-    holders = [e for e in page.elements if e.tag in BLOCKS and e.tag not in ("html", "p")]
-    best = max(holders, key=Element.score, default=page.root)
-    if best.score() == 0:
-        best = page.root
-    kept = {best}
-    if best.tag not in ARTICLE_BONUS:
-        kept |= {e for e in page.elements if e.parent is best.parent and e.score() >= max(10.0, 0.2 * best.score())}
+        element.parent.prose |= element.prose and element.chars > 0
+    kept, outer = article_parts(page)
     out = []
     inside: dict[Element, bool] = {}
-    for holder, text, _ in page.blocks:
+    for holder, block, text, linked in blocks:
         at, path = holder, []
         while at is not None and at not in kept and at not in inside:
             path.append(at)
             at = at.parent
         found = at is not None and inside.get(at, at in kept)
         inside.update((x, found) for x in path)
-        if found:
+        if found or (block in outer and linked <= MOST_LINKS * len(text)):
             out.append(text)
     return "\n".join(out)
 

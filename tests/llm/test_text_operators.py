@@ -103,6 +103,14 @@ def test_long_articles_keep_their_title_lead_and_end():
                 assert html_text.main_text(page).split("\n") == ["Title", "The lead.", *body, "Note", "Short.", "The end."]
 
 
+def test_words_within_class_names_do_not_hide_the_article():
+    for name in ("content has-sidebar", "no-sidebar", "post comments-open"):
+        page = f"<div class='{name}'><h1>Title</h1><p>All of the text, in one paragraph.</p><div class='share-links'>Tell all</div></div><div class='sidebar'>Other.</div>"
+        assert html_text.main_text(page) == "Title\nAll of the text, in one paragraph."
+    parts = "".join(f"<div class='page-widget'><p>Part {n} of the text.</p></div>" for n in range(4))
+    assert html_text.main_text(parts).count("Part") == 4
+
+
 def test_licences_by_brute_force():
     index = licenses.TemplateIndex(licenses.TEMPLATES)
     for name, text in licenses.TEMPLATES:

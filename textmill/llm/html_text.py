@@ -7,7 +7,9 @@ are discounted by the share of its text that is in links.  The <article> or
 with the headings, paragraphs and other prose beside it and beside the elements
 around it, as long as these hold little else.
 Menus, forms, scripts and other parts that never hold an article are left out
-before.
+before.  So are elements with a class or id that names such a part.  A word
+within a longer name, as in "has-sidebar", only counts if the elements
+with that word hold no more than half of the page's text.
 
 Inside a block white space becomes one space; blocks are joined by line breaks
 in page order.  Null and empty pages, and pages without text, give an empty text.
@@ -122,7 +124,7 @@ class PageReader(HTMLParser):
         around = self.here.around
         if not skipped and tag not in ("html", "body", "article", "main"):
             names = {name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()}
-            skipped = not AROUND.isdisjoint(_NAME_PARTS.findall(" ".join(names)))
+            skipped = not AROUND.isdisjoint(names)
             around = around.union(*(AROUND.intersection(_NAME_PARTS.findall(name)) for name in names))
         self.here = Element(tag, self.here, skipped, around)
         self.elements.append(self.here)

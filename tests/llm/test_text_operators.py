@@ -118,6 +118,14 @@ def test_licences_by_brute_force():
     assert index.scan(None) == index.scan("") == index.scan("The licence of a poet.") == []
 
 
+def test_licences_inside_other_text():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    for name, text in licenses.TEMPLATES:
+        comment = " *\n".join(f" * {line}\n" for line in ["Reads the settings of a user.", *text.split(", "), "Called once at the start."])
+        for within in (f"See the docs. {text} Contributions are welcome by pull request.", f"see the docs {text} and more", comment, comment.replace("*", "#")):
+            assert index.scan(within) == [(name, 1.0)]
+
+
 def test_language_of_held_out_texts(docs, spark):
     r = random.Random(2)
     words = {"xx": "kala mika sato rino", "yy": "brunt strelk drungs welpt"}

@@ -4,8 +4,11 @@ Texts are normalised to lower-case words.  A passage and a template are
 compared by the Dice coefficient of their word bigrams.  The coefficient can
 only reach the limit if both have similar numbers of bigrams, so templates of
 other sizes are skipped without a comparison.  Passages are the lines of a
-text, its paragraphs and the whole text, so that a one-line notice is found
-as well as a licence file.
+text, its sentences, its paragraphs and the whole text, so that a one-line notice
+is found as well as a licence file.  Notices inside other text, or in comments with
+marks on each line, are found by windows of a template's length.  They start where
+the text has one of the template's rarer bigrams; a passage without any of these
+can't reach the limit.  Of matches that overlap the likest counts.
 
 A null or empty text has no licence.  Of equally similar templates the first
 by name counts.  Template rows without a name or words are ignored.
@@ -14,6 +17,7 @@ by name counts.  Template rows without a name or words are ignored.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -49,7 +53,8 @@ TEMPLATES = [
 ]
 
 _WORD = re.compile(r"[^\W_]+")
-_PARAGRAPH = re.compile(r"\n\s*\n")
+#: Ends of lines, sentences and paragraphs.
+_ENDS = [re.compile(r"\n"), re.compile(r"(?<=[.!?])\s+|\n"), re.compile(r"\n\s*\n")]
 
 
 def bigrams(text: str) -> Counter:
@@ -73,6 +78,20 @@ class TemplateIndex:
         fitting = {n: [m for m in sorted(self.by_size) if min(m, n) >= span * max(m, n)] for n in range(1, largest + 1)}
         self.fitting = {n: sizes for n, sizes in fitting.items() if sizes}
         longest = max((len(w) for ts in self.by_size.values() for _, g in ts for pair in g for w in pair), default=0)
+        #: Template and place of the bigrams of which every match has one.
+        self.starts: dict[tuple[str, str], list[tuple[str, Counter, int, int]]] = defaultdict(list)
+        #: Templates too short for that are compared with the passages of every text.
+        self.any_text = False
+        for name, text in sorted(set(templates)):
+            words = _WORD.findall(text.lower())
+            pairs = list(zip(words, words[1:], strict=False))
+            missing = int((len(words) + 1) * (1 - span) + 1e-9)
+            # Long words are rare ones.
+            rare = sorted(set(pairs), key=lambda pair: (-len(pair[0] + pair[1]), pair))[: missing + 1]
+            self.any_text |= 0 < len(words) and len(rare) <= missing
+            for at, pair in enumerate(pairs):
+                if pair in rare:
+                    self.starts[pair].append((name, bigrams(text), at, len(words)))
         #: A passage with more characters than this for its size has other words.
         self.most_chars = largest * (longest + 40)
 
@@ -91,14 +110,48 @@ class TemplateIndex:
                     found = likeness, name
         return found
 
+    def passages(self, text: str) -> list[tuple[float, str, int, int]]:
+        """Negative likeness, name, and first word and the one after the last, of the passages that are like a template."""
+        spans = {(0, len(text))}
+        for ends in _ENDS:
+            at = 0
+            for end in ends.finditer(text):
+                spans.add((at, end.start()))
+                at = end.end()
+            spans.add((at, len(text)))
+        places = [word.start() for word in _WORD.finditer(text)]
+        matches = ((self.best(text[a:b]), a, b) for a, b in spans)
+        return [(-match[0], match[1], bisect_left(places, a), bisect_left(places, b)) for match, a, b in matches if match]
+
+    def windows(self, words: list[str], hits: list[int]) -> list[tuple[float, str, int, int]]:
+        """The same for windows of ``words``, where bigrams of templates are at ``hits``."""
+        found, seen = [], set()
+        for hit in hits:
+            for name, own, at, size in self.starts[words[hit], words[hit + 1]]:
+                start = max(hit - at, 0)
+                if (start, id(own)) in seen:
+                    continue
+                seen.add((start, id(own)))
+                window = ["", *words[start : start + size], ""]
+                grams = Counter(zip(window, window[1:], strict=False))
+                likeness = 2 * (grams & own).total() / (grams.total() + own.total())
+                if likeness >= self.limit:
+                    found.append((-likeness, name, start, start + len(window) - 2))
+        return found
+
     def scan(self, text: str | None) -> list[tuple[str, float]]:
         """Each licence in the text with its best likeness, ordered by name."""
-        text = text or ""
-        passages = {text, *text.split("\n"), *_PARAGRAPH.split(text)}
+        text = (text or "").lower()
+        words = _WORD.findall(text)
+        hits = [i for i, pair in enumerate(zip(words, words[1:], strict=False)) if pair in self.starts]
+        if not hits and not self.any_text:
+            return []
         found: dict[str, float] = {}
-        for passage in passages:
-            if match := self.best(passage):
-                found[match[1]] = max(match[0], found.get(match[1], 0.0))
+        taken: list[tuple[int, int]] = []
+        for likeness, name, first, end in sorted({*self.passages(text), *self.windows(words, hits)}):
+            if all(end <= a or b <= first for a, b in taken):
+                taken.append((first, end))
+                found.setdefault(name, -likeness)
         return sorted(found.items())
 
 

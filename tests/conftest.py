@@ -8,9 +8,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from folders import data_root
 
 
 @pytest.fixture(scope="session")

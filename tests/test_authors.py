@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 import pytest
-from conftest import data_root
+from folders import data_root
 from oracle import assert_same
 
 from textmill.operators import engagement, network

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from folders import data_root
 from oracle import assert_same
 from textmill.plans import entity_jobs as J
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from folders import data_root
 from textmill.operators import clustering as K
 from textmill.plans import cluster_jobs, topic_jobs
 

@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_root
+from folders import data_root
 from pyspark.sql import functions as F
 
 from textmill.operators import cleaning, vectors

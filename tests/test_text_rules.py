@@ -19,7 +19,7 @@ def _texts(spark, data_dir):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def corpus_rows(request, spark):
     import os
-    from conftest import data_root
+    from folders import data_root
     d = os.path.join(data_root(), request.param)
     docs = tables.corpus(spark, d).cache()
     return d, docs, {r.doc_id: r.text for r in docs.collect()}

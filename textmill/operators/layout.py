@@ -1,91 +1,54 @@
-"""A 2-D map of documents that keeps neighbours together.
+"""A 2-D map of a graph of similar documents that keeps neighbours together.
 
-Landmarks, a bounded sample of the documents, are laid out first, by t-SNE:
-points attract each other as much as they are neighbours in the full space, and
-all repel each other.  Every document then takes its place between the
-landmarks that it is most like.  That step looks at one document at a time, so
-it needs no shuffle, and the map of a large corpus costs one pass over it.
+Every document starts at a place of its own, drawn by hash.  In each step it
+moves halfway to the mean of its neighbours.  Documents with common neighbours soon stand
+together.  Going on would turn the map into the leading eigenvectors of
+the graph, which tell its few largest parts apart but no longer what is near within them.  So the
+steps end early.  Each is one join and one sum over the links, whatever the number of documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.session import ship_package
+from textmill.session import stored
 
-#: Documents that are laid out together, at most.
-LANDMARKS = 1_000
-#: Landmarks that a document is placed between.
-NEAREST = 3
+STEPS = 20
+#: Steps that Spark plans together before the places are written.
+STEPS_AT_ONCE = 5
 
 
-def _affinities(points: np.ndarray, neighbors: float) -> np.ndarray:
-    """Symmetric neighbour probabilities; each point's own ones spread over about ``neighbors`` others."""
-    squares = (points**2).sum(1)
-    apart = np.maximum(squares[:, None] + squares - 2 * points @ points.T, 0)
-    np.fill_diagonal(apart, np.inf)
-    low, high = np.full(len(points), 1e-6), np.full(len(points), 1e9)
-    nearest = apart.min(1, keepdims=True)
-    for _ in range(60):  # bisection of each point's scale
-        scale = np.sqrt(low * high)
-        p = np.exp(-(apart - nearest) * scale[:, None])
-        p /= p.sum(1, keepdims=True)
-        wide = np.exp(-(p * np.log(p + 1e-300)).sum(1)) > neighbors
-        low, high = np.where(wide, scale, low), np.where(wide, high, scale)
-    return (p + p.T) / (2 * len(p))
+def _moves(links: DataFrame) -> DataFrame:
+    """``(node, other, share)``: how much of each place goes into the next one; shares of a node add up to 1."""
+    both = links.select("node", "other", "weight").unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other"), "weight"))
+    both = stored(both.groupBy("node", "other").agg(F.max("weight").alias("weight")), "map-links")
+    total = both.groupBy("node").agg(F.sum("weight").alias("total"))
+    shares = both.join(total, "node").select("node", "other", (F.col("weight") / F.col("total") / 2).alias("share"))
+    return stored(shares.unionByName(total.select("node", F.col("node").alias("other"), F.lit(0.5).alias("share"))), "map-moves")
 
 
-def lay_out(points: np.ndarray, neighbors: float = 15.0, steps: int = 500, seed: int = 1) -> np.ndarray:
-    """Places of ``points`` on a plane, by t-SNE."""
-    n = len(points)
-    if n < 3:
-        return np.eye(2)[:n]
-    wanted = _affinities(points, min(neighbors, (n - 1) / 2))
-    rng = np.random.default_rng(seed)
-    at = rng.normal(0, 1e-2, (n, 2))
-    speed, gain = np.zeros_like(at), np.ones_like(at)
-    for step in range(steps):
-        early = step < steps // 4
-        squares = (at**2).sum(1)
-        near = 1 / (1 + np.maximum(squares[:, None] + squares - 2 * at @ at.T, 0))
-        np.fill_diagonal(near, 0)
-        pull = ((12 if early else 1) * wanted - near / near.sum()) * near
-        slope = 4 * (pull.sum(1)[:, None] * at - pull @ at)
-        gain = np.maximum(np.where(slope * speed > 0, gain * 0.8, gain + 0.2), 0.01)
-        speed = (0.5 if early else 0.8) * speed - max(n / 12, 20) * gain * slope
-        at = at + speed
-        at -= at.mean(0)
-    return at
+def lay_out(nodes: DataFrame, links: DataFrame, steps: int = STEPS, seed: int = 1) -> DataFrame:
+    """``(node, x, y)`` for all ``nodes (node)`` from ``links (node, other, weight)`` with positive weights.
 
+    The map has mean 0 and deviation 1 in both directions.  Nodes without links stay at the origin.
+    """
+    moves = _moves(links)
 
-def neighbor_map(latent: DataFrame, landmarks: int = LANDMARKS, seed: int = 1) -> DataFrame:
-    """``(doc_id, coords)``, places on a plane from latent coordinates ``(doc_id, coords)``.
+    def drawn(axis: int):  # the sum of uniform numbers is close to a normal one
+        return sum((F.pmod(F.xxhash64(F.lit(seed), F.lit(axis), F.lit(i), "node"), F.lit(1_000_003)) / 1_000_003 for i in range(4)), F.lit(-2.0))
 
-    Likeness is the cosine of the latent coordinates.  Documents whose
-    coordinates are all zero are at the origin.
-    """
-    ship_package(latent.sparkSession)
-    norm = F.sqrt(F.aggregate("coords", F.lit(0.0), lambda a, x: a + x * x))
-    unit = latent.select("doc_id", F.when(norm > 1e-9, F.transform("coords", lambda x: x / norm)).alias("unit"))
-    drawn = unit.where("unit is not null").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(landmarks).collect()
-    points = np.unique(np.round([r["unit"] for r in drawn], 9), axis=0) if drawn else np.zeros((0, 1))
-    places = lay_out(points, seed=seed)
+    places = moves.select("node").distinct().select("node", drawn(0).alias("x"), drawn(1).alias("y"))
+    for step in range(1, steps + 1):
+        moved = moves.join(places.withColumnRenamed("node", "other"), "other")
+        # Sums are rounded, so that the order in which they are added up doesn't show.
+        places = moved.groupBy("node").agg(*[F.round(F.sum(F.col("share") * F.col(c)), 12).alias(c) for c in ("x", "y")])
+        if step % STEPS_AT_ONCE == 0 or step == steps:
+            places = stored(places, "map-places")
+    middle = places.agg(*[f(c).alias(f"{name}_{c}") for c in ("x", "y") for name, f in (("mean", F.mean), ("spread", F.stddev_pop))]).first()
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            at = np.zeros((len(batch), 2))
-            known = np.flatnonzero(batch["unit"].notna())
-            if len(known):
-                like = np.stack(batch["unit"].iloc[known]) @ points.T
-                best = np.argsort(-like, axis=1, kind="stable")[:, :NEAREST]
-                away = np.maximum(1 - np.take_along_axis(like, best, 1), 0) + 1e-6
-                share = away**-2
-                at[known] = (places[best] * (share / share.sum(1, keepdims=True))[:, :, None]).sum(1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "coords": list(at)})
+    def scaled(c: str):
+        spread = middle[f"spread_{c}"]
+        return F.coalesce(F.round((F.col(c) - F.lit(middle[f"mean_{c}"])) / F.lit(spread), 6), F.lit(0.0)) if spread else F.lit(0.0)
 
-    return unit.mapInPandas(place, "doc_id long, coords array<double>")
+    return nodes.select("node").join(places, "node", "left").select("node", scaled("x").alias("x"), scaled("y").alias("y"))

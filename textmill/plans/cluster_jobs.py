@@ -14,6 +14,7 @@ from textmill.operators import cleaning as C
 from textmill.operators import clustering as K
 from textmill.operators import layout as L
 from textmill.operators import metrics as M
+from textmill.operators import neighbors as N
 from textmill.operators import reduction as R
 from textmill.operators import vectors as V
 from textmill.session import run_dir, stored
@@ -21,8 +22,8 @@ from textmill.sources import tables
 
 KMEANS_K = 6
 KMEANS_SEED = 1
-#: Latent dimensions in which the neighbours of the 2-D map are found.
-MAP_DIMENSIONS = 30
+#: Similar posts that each post is linked to.
+NEIGHBORS = 10
 
 
 @dataclass
@@ -46,10 +47,21 @@ class TfidfSpace:
         """``(doc_id, coords)`` on the ``d`` leading right singular vectors."""
         return R.truncated_svd(self.cells, self.vectors, d)
 
+    @cached_property
+    def graph(self) -> tuple[DataFrame, DataFrame]:
+        """Posts with equal rows as groups, and every group's most similar others."""
+        members, groups = N.equal_rows(self.cells)
+        return members, N.similar_groups(groups, NEIGHBORS)
+
     @cached_property
     def neighbor_map(self) -> DataFrame:
-        """``(doc_id, coords)`` on a plane that keeps similar posts close."""
-        return stored(L.neighbor_map(self.reduced(MAP_DIMENSIONS)), "neighbor-map")
+        """``(doc_id, coords)`` on a plane that keeps similar posts close; posts without terms are at the origin."""
+        members, similar = self.graph
+        groups = members.select(F.col("group_id").alias("node")).distinct()
+        places = L.lay_out(groups, similar.select(F.col("group_id").alias("node"), "other", F.col("similarity").alias("weight")))
+        placed = members.join(places, F.col("group_id") == F.col("node")).select("doc_id", F.array("x", "y").alias("coords"))
+        origin = F.array(F.lit(0.0), F.lit(0.0))
+        return stored(self.tokens.select("doc_id").join(placed, "doc_id", "left").withColumn("coords", F.coalesce("coords", origin)), "neighbor-map")
 
 
 _SPACES: dict[tuple, TfidfSpace] = {}
@@ -204,6 +216,16 @@ def neighbor_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf_space(spark, data_dir).neighbor_map
 
 
+def similar_posts(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
+    """Every post's ``k`` most similar others by cosine of their TF-IDF rows, for browsing the corpus.
+
+    Neighbours are found approximately: few are missed, and all similarities are true values.
+    """
+    space = tfidf_space(spark, data_dir)
+    members, similar = space.graph if k == NEIGHBORS else (lambda rows: (rows[0], N.similar_groups(rows[1], k)))(N.equal_rows(space.cells))
+    return N.similar_documents(members, similar, k)
+
+
 def labelled_post_maps(spark: SparkSession, data_dir: str, k: int = KMEANS_K) -> DataFrame:
     """Every post's place and cluster on two maps: ``linear``, of the two leading
     singular vectors, and ``neighbor``, which keeps similar posts close."""

@@ -9,6 +9,7 @@ argument fails loudly instead of shipping a huge table to every task.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +46,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 LEXICONS = ("stop_terms", "contraction_forms", "char_folds", "term_lemmas", "term_tags")
 
 
+_FILE = re.compile(r"path=([^;]*); isDirectory=(true|false); length=(\d+);.*?modification_time=(\d+)")
+
+
+def _files(spark: SparkSession, path: str) -> list[tuple]:
+    """Path, size and time of every file under a path, asked of the file system folder by folder."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    found = []
+    # One text for the whole folder: asking each of its files would take a call per file.
+    for name, is_folder, size, changed in _FILE.findall(jvm.org.apache.commons.lang3.ArrayUtils.toString(listed)):
+        found += _files(spark, name) if is_folder == "true" else [(name, size, changed)]
+    return found
+
+
 def snapshot(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("posts", *LEXICONS)) -> tuple:
     """What identifies the present files of some tables: results derived from them
     can be kept under it, and are not found any more once a file is added or replaced."""
-    state = []
-    for name in names:
-        files = read_table(spark, data_dir, name).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        state.append(tuple(files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()))
-    return (os.path.abspath(data_dir), *state)
+    return tuple(hash(tuple(sorted(_files(spark, os.path.join(data_dir, f"{name}.parquet"))))) for name in names)
 
 
 def latest_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:

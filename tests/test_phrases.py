@@ -2,8 +2,11 @@
 empty and single-token documents; n-grams never cross documents."""
 
 import math
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from textmill.operators import phrases as PH
 
 DOCS = [
@@ -51,6 +54,19 @@ def test_shared_gram_table(spark):
     assert two == {g: c for g, (c, _) in _brute(2, 2).items()}
 
 
+def test_sketch_keeps_all_frequent_pairs(spark, monkeypatch):
+    draw = random.Random(4)
+    docs = [(i, [f"t{min(int(draw.expovariate(0.05)), 400)}" for _ in range(60)]) for i in range(200)]
+    tokens = spark.createDataFrame(docs, "doc_id long, tokens array<string>")
+    want = {g: c for g, c in Counter((a, b) for _, ts in docs for a, b in zip(ts, ts[1:])).items() if c >= 8}
+    pairs = tokens.select(F.inline(PH._ngrams(F.col("tokens"), 2)))
+    for slots in (PH.SKETCH_SLOTS, 300):  # with few counters rare pairs pass too, and are dropped later
+        monkeypatch.setattr(PH, "SKETCH_SLOTS", slots)
+        assert {(r.w1, r.w2): r.frequency for r in PH.ngram_pmi(tokens, 2, 8).collect()} == want
+        passed = PH.maybe_frequent(pairs, ["w1", "w2"], 8).distinct().count()
+        assert len(want) <= passed < len(want) + 10 if slots > 300 else passed > len(want) + 1000
+
+
 def test_likelihood_ratio_pairs(spark):
     top = PH.likelihood_ratio_pairs(_tokens(spark), stops=["the"], min_count=2, min_len=3, n=5).collect()
     toks = [t for _, ts in DOCS for t in (ts or [])]

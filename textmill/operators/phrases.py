@@ -3,6 +3,9 @@
 N-grams are built inside each row from the token array (no self-join), counted
 with map-side partial aggregation, filtered by count, and only then joined to
 the unigram counts; the survivors are few, so the joins are cheap.
+
+Most n-grams of a corpus are rare, and would be shuffled only to be dropped.  A
+count-min sketch, whose numbers are never too low, finds them before that.
 """
 
 from __future__ import annotations
@@ -11,7 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.operators.entities import top_per_group
-from textmill.session import materialize
+from textmill.session import materialize, stored
+
+#: Counters in each row of the sketch.  Its frequent ones are broadcast, so this bounds their number.
+SKETCH_SLOTS = 1 << 20
+SKETCH_ROWS = 2
 
 
 def _ngrams(tokens: Column, n: int) -> Column:
@@ -27,24 +34,48 @@ def ngram_counts(tokens: DataFrame, n: int) -> DataFrame:
     return grams.groupBy(*cols).agg(F.count(F.lit(1)).alias("frequency"))
 
 
-def gram_table(tokens: DataFrame, *ns: int) -> DataFrame:
+def _slot(row: int, words: list[str]) -> Column:
+    """The counter of an n-gram in one row of the sketch."""
+    return F.pmod(F.xxhash64(F.lit(row), *words), F.lit(SKETCH_SLOTS)).cast("int")
+
+
+def maybe_frequent(grams: DataFrame, words: list[str], min_count: int) -> DataFrame:
+    """``grams`` without most of those that occur fewer than ``min_count`` times, and with all others.
+
+    Counters are summed up in each task first, so a task shuffles numbers, at
+    most as many as the sketch has, and no words.
+    """
+    slots = F.array(*[F.struct(F.lit(r).alias("row"), _slot(r, words).alias("slot")) for r in range(SKETCH_ROWS)])
+    sketch = grams.select(F.inline(slots)).groupBy("row", "slot").agg(F.count(F.lit(1)).alias("seen"))
+    often = stored(sketch.where(F.col("seen") >= min_count).select("row", "slot"), "frequent-slots")
+    for r in range(SKETCH_ROWS):
+        marked = F.broadcast(often.where(F.col("row") == r).select(F.col("slot").alias("_slot")))
+        grams = grams.join(marked, _slot(r, words) == F.col("_slot"), "left_semi")
+    return grams
+
+
+def gram_table(tokens: DataFrame, *ns: int, min_count: int = 1) -> DataFrame:
     """``(n, w1..wm, frequency)``: unigram counts (n = 1) and the counts of each
-    n-gram length in ``ns`` (m = the longest; unused words are null), from one
-    scan of the tokens and one aggregation, written once to the shared folder
-    so every score can read it without recomputing the tokens."""
-    m = max(ns)
-    cols = [f"w{k + 1}" for k in range(m)]
-    none = F.lit(None).cast("string")
-    parts = [F.transform(F.col("tokens"), lambda x: F.struct(
-        F.lit(1).alias("n"), x.alias("w1"), *[none.alias(c) for c in cols[1:]]))]
-    def widen(n):
-        return lambda g: F.struct(F.lit(n).alias("n"),
-                                  *[g[c].alias(c) if k < n else none.alias(c) for k, c in enumerate(cols)])
-
-    for n in ns:
-        parts.append(F.transform(_ngrams(F.col("tokens"), n), widen(n)))
-    grams = tokens.select(F.explode(F.concat(*parts)).alias("g")).select("g.*")
-    return materialize(grams.groupBy("n", *cols).agg(F.count(F.lit(1)).alias("frequency")))
+    n-gram length in ``ns`` that reach ``min_count`` (m = the longest; unused words are
+    null), written once to the shared folder so every score can read it without
+    recomputing the tokens."""
+    cols = [f"w{k + 1}" for k in range(max(ns))]
+    if min_count > 1:
+        tokens = stored(tokens.select("tokens"), "phrase-tokens")  # the sketch reads them first
+
+    def widened(n: int) -> Column:
+        grams = _ngrams(F.col("tokens"), n)
+        return F.transform(grams, lambda g: F.struct(
+            F.lit(n).alias("n"), *[(g[c] if k < n else F.lit(None).cast("string")).alias(c) for k, c in enumerate(cols)]))
+
+    def counted(grams: DataFrame) -> DataFrame:
+        return grams.groupBy("n", *cols).agg(F.count(F.lit(1)).alias("frequency"))
+
+    if min_count <= 1:
+        return materialize(counted(tokens.select(F.inline(F.concat(*[widened(n) for n in (1, *ns)])))))
+    grams = tokens.select(F.inline(F.concat(*[widened(n) for n in ns])))
+    frequent = counted(maybe_frequent(grams, cols, min_count)).where(F.col("frequency") >= min_count)
+    return materialize(counted(tokens.select(F.inline(widened(1)))).unionByName(frequent))
 
 
 def _split(table: DataFrame, n: int) -> tuple[DataFrame, DataFrame, float]:
@@ -68,7 +99,7 @@ def ngram_pmi(tokens: DataFrame | None, n: int, min_count: int = 50, table: Data
     ``table`` is a :func:`gram_table` holding length ``n``, when one is at hand.
     """
     cols = [f"w{k + 1}" for k in range(n)]
-    uni, grams, total = _split(table if table is not None else gram_table(tokens, n), n)
+    uni, grams, total = _split(table if table is not None else gram_table(tokens, n, min_count=min_count), n)
     grams = grams.where(F.col("frequency") >= min_count)
     for k, c in enumerate(cols):
         grams = grams.join(uni.select(F.col("w").alias(c), F.col("c").alias(f"c{k + 1}")), c)

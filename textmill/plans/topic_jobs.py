@@ -55,7 +55,7 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filtered_phrases(spark, data_dir, lex, min_count=50, clean=None):
     clean = clean if clean is not None else _clean_lda(spark, data_dir, lex)
-    grams = PH.gram_table(_space_tokens(clean), 2, 3)
+    grams = PH.gram_table(_space_tokens(clean), 2, 3, min_count=min_count)
     tags = tables.lexicon_frame(spark, data_dir, "term_tags", "term", "tag")
     return PH.filter_phrases(PH.ngram_pmi(None, 2, min_count, grams), PH.ngram_pmi(None, 3, min_count, grams),
                              tags, lex.stop_extended)

@@ -62,7 +62,7 @@ def test_groups_of_whole_tables(spark, folder):
     ids = [min(holders[s]) for s in sets]
     group = {i: got[i].group_id if i in got else i for i in ids}
     lost = sum(group[ids[a]] != group[ids[b]] for a, b in links)
-    assert links and lost <= 0.01 * len(links)
+    assert links and lost == 0
     exact = dict(zip(ids, components(len(sets), links), strict=True))
     assert all(exact[i] == exact[group[i]] for i in ids)
     for own in holders.values():
@@ -82,3 +82,14 @@ def test_many_variants_of_one_text(spark):
     base = F.transform(F.sequence(F.lit(1), F.lit(19)), lambda i: F.concat(F.lit("word"), i.cast("string")))
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(1).alias("author_id"), F.concat(base, F.array(F.col("id").cast("string"))).alias("tokens"))
     assert near_duplicate_groups(docs).select("group_id").distinct().count() == 1
+
+
+def test_many_pairs_within_one_template(spark):
+    # Made-up template of 32 words: two copies share four more words, and each has four of its own.
+    number = F.col("id").cast("string")
+    own = F.array(*[F.concat(F.lit(f"own{i}-"), number) for i in range(4)])
+    pair = F.array(*[F.concat(F.lit(f"pair{i}-"), F.floor(F.col("id") / 2).cast("string")) for i in range(4)])
+    template = F.array(*[F.lit(f"word{i}") for i in range(32)])
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit(1).alias("author_id"), F.concat(template, pair, own).alias("tokens"))
+    groups = near_duplicate_groups(docs)
+    assert groups.where("group_id = doc_id - doc_id % 2").count() == 4000

@@ -1,55 +1,98 @@
 """Groups of texts with nearly the same words.
 
-Texts with equal word sets count once.  MinHash brings similar sets together:
-in several bands, sets that agree on the band's minima share a bucket.  Each is
-compared with three members of its bucket: the shortest, the longest and one drawn
-by hash.  A text that many others only add words to, or leave words out of, thus
-meets them all.  So the work grows with the number of sets, however large a bucket
-is, and chains of verified links join the rest.
+Texts with equal word sets count once.  Each set's words are ordered by rarity.  Two
+sets that share most of their words also share one of their rarest, so sets meet
+in the buckets of those words only, and no link is missed.  A crowded bucket, such as
+that of a template's text, is divided into parts; every two parts meet in a task of their own.
+
+A task doesn't return all links but a star for each group that they join.
+That has the same chains, and grows with the number of sets.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmill.operators.network import connected_components
-from textmill.session import stored
+from textmill.session import ship_package, stored
+
+#: Word sets of one part of a crowded bucket; two parts meet in a task.
+PART_SETS = 1_000
+#: Rows that share a task where buckets are small.
+SMALL_BUCKET_ROWS = 500
+#: Different words that are multiplied at once.
+WORDS_AT_ONCE = 4_096
+
+
+def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
+    """``set_id, word, words``: each set once for every word that a similar set must share one of."""
+    each = sets.select("set_id", F.explode("words").alias("word"))
+    counts = each.groupBy("word").agg(F.count("*").alias("sets"))
+    ordered = each.join(counts, "word").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("sets", "word"))).alias("by_rarity"))
+    size = F.size("by_rarity")
+    # At least this many words are common to two similar sets; the small number guards against rounding.
+    common = F.ceil(size * F.lit(similarity) - F.lit(1e-9))
+    hashes = F.transform("by_rarity", lambda w: F.xxhash64(w["word"]))
+    return ordered.select("set_id", hashes.alias("words"), F.explode(F.slice("by_rarity", F.lit(1), (size - common + 1).cast("int"))).alias("rare")).where(
+        "rare.sets > 1").select("set_id", F.col("rare.word").alias("word"), "words")
 
-BANDS = 40
-#: Minima that the members of a bucket share, from wide to narrow.
-BUCKET_MINIMA = (5, 8)
 
+def _tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``task`` for every part of its bucket that a row has to meet."""
+    sizes = rows.groupBy("word").agg(F.count("*").alias("members"))
+    parts = F.ceil(F.col("members") / PART_SETS).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    shared = max(1, rows.count() // SMALL_BUCKET_ROWS)
 
-def _buckets(words: Column) -> Column:
-    """The keys of all buckets that a word set is in."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    def task(other: Column) -> Column:
+        return F.concat_ws(":", "word", F.least(own, other), F.greatest(own, other))
 
-    def minimum(band: Column, number: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, band, F.lit(number))))
+    crowded = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), task)
+    small = F.array(F.pmod(F.xxhash64("word"), F.lit(shared)).cast("string"))
+    sized = rows.join(sizes.where("members > 1").withColumn("parts", parts), "word")
+    return sized.select("set_id", "words", F.explode(F.when(F.col("members") <= PART_SETS // 2, small).otherwise(crowded)).alias("task"))
 
-    def keys(band: Column) -> Column:
-        minima = [minimum(band, i) for i in range(max(BUCKET_MINIMA))]
-        return F.transform(F.array(F.array(*minima)), lambda m: F.array(*[F.xxhash64(band, F.slice(m, 1, n)) for n in BUCKET_MINIMA]))
 
-    return F.array_distinct(F.flatten(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), keys))))
+def _stars(similarity: float):
+    def join(task: pd.DataFrame) -> pd.DataFrame:
+        task = task.drop_duplicates("set_id").sort_values("set_id")
+        ids, sizes = task["set_id"].to_numpy(), task["words"].str.len().to_numpy()
+        words, columns = np.unique(np.concatenate(task["words"].to_list()), return_inverse=True)
+        rows = np.repeat(np.arange(len(ids)), sizes)
+        common = np.zeros((len(ids), len(ids)), np.float32)
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            here = (columns >= start) & (columns < start + WORDS_AT_ONCE)
+            part = np.zeros((len(ids), min(WORDS_AT_ONCE, len(words) - start)), np.float32)
+            part[rows[here], columns[here] - start] = 1
+            common += part @ part.T
+        common = common.astype(np.float64)
+        linked = common / (sizes[:, None] + sizes - common) >= similarity
+        root = np.arange(len(ids))
+        at, other = np.nonzero(linked)  # every set is linked to itself
+        first = np.searchsorted(at, np.arange(len(ids)))
+        while True:
+            lower = np.minimum.reduceat(root[other], first)
+            lower = lower[lower]
+            if (lower == root).all():
+                break
+            root = lower
+        found = root != np.arange(len(ids))
+        return pd.DataFrame({"u": ids[root[found]], "v": ids[found]})
 
+    return join
 
-def similar_sets(sets: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links ``(u, v)`` between ``sets (set_id, words)`` that share at least ``similarity`` of their union."""
-    placed = sets.select("set_id", F.size("words").alias("n"), F.explode(_buckets(F.col("words"))).alias("bucket"))
-    placed = stored(placed, "word-set-buckets")
-    by_hash = F.xxhash64("set_id", "bucket")
-    own, by_size = F.struct(F.col("set_id").alias("other"), F.col("n").alias("m")), F.struct("n", by_hash)
-    drawn = placed.groupBy("bucket").agg(
-        F.array(F.min_by(own, by_size), F.max_by(own, by_size), F.min_by(own, by_hash)).alias("drawn"), F.count("*").alias("size"))
-    drawn = stored(drawn.where("size > 1").select("bucket", F.inline(F.array_distinct("drawn"))), "drawn-sets")
-    close = F.least("n", "m") / F.greatest("n", "m") >= similarity
-    met = placed.join(drawn, "bucket").where((F.col("set_id") != F.col("other")) & close)
-    pairs = met.select(F.least("set_id", "other").alias("u"), F.greatest("set_id", "other").alias("v")).distinct()
-    pairs = pairs.join(sets.select(F.col("set_id").alias("u"), F.col("words").alias("a")), "u")
-    pairs = pairs.join(sets.select(F.col("set_id").alias("v"), F.col("words").alias("b")), "v")
-    return pairs.where(F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b")) >= similarity).select("u", "v")
+
+def joined_sets(sets: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Pairs ``(u, v)`` of ``sets (set_id, words)`` that have the same chains as all links between similar sets.
+
+    Sets are similar if they share at least ``similarity`` of their union.
+    """
+    ship_package(sets.sparkSession)
+    rows = stored(_rarest(sets, similarity), "rare-words")
+    return _tasks(rows).groupBy("task").applyInPandas(_stars(similarity), "u long, v long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -62,7 +105,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     docs = docs.where(F.size("tokens") > 0).select("doc_id", "author_id", words.alias("words"))
     docs = stored(docs.withColumn("key", F.sha2(F.to_json("words"), 256)), "word-sets")
     sets = stored(docs.groupBy("key").agg(F.min("doc_id").alias("set_id"), F.any_value("words").alias("words")), "distinct-word-sets")
-    roots = connected_components(similar_sets(sets.select("set_id", "words"), similarity))
+    roots = connected_components(joined_sets(sets.select("set_id", "words"), similarity))
     grouped = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "key", F.coalesce("root", "set_id").alias("group_id"))
     return docs.join(grouped, "key").select("doc_id", "author_id", "group_id")

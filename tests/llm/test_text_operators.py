@@ -81,6 +81,22 @@ def test_sketches_merge_and_estimate_containment():
     assert fingerprints.likeness(fingerprints.sketch(None), fingerprints.sketch("")) == 1.0
 
 
+def test_what_stands_around_an_article():
+    """Made-up pages: comments go however long they are, wrappers of the whole page stay."""
+    article = "<h1>Title</h1>" + "".join(f"<p>Paragraph {i}, which is short.</p>" for i in range(4))
+    wanted = "\n".join(["Title", *[f"Paragraph {i}, which is short." for i in range(4)]])
+    talk = "".join(f"<li class='comment-item'><article><p>Reader {i} has, as always, much more to say, {'and more, ' * 20} than that.</p></article></li>" for i in range(12))
+    for name in ("comment-list", "comments-area", "post-comments", "comments"):
+        for tag in ("article", "div", "main"):
+            assert html_text.main_text(f"<body><{tag}>{article}<ol class='{name}'>{talk}</ol></{tag}></body>") == wanted
+            assert html_text.main_text(f"<body><{tag}>{article}</{tag}><section id='{name}'>{talk}</section></body>") == wanted
+    menu, letter = "<nav><a href=x>Menu</a></nav>", "<form><p>Get our letter, every week, by mail.</p><label>Mail</label><input></form>"
+    assert html_text.main_text(f"<body><form>{menu}<div>{article}</div><button>Go</button></form></body>") == wanted
+    assert html_text.main_text(f"<body>{menu}<div>{article}{letter}</div></body>") == wanted
+    assert html_text.main_text(f"<body><main><header>{article[:14]}</header>{article[14:]}</main></body>") == wanted
+    assert html_text.main_text(f"<body><div class='content has-sidebar'>{article[14:]}</div></body>") == wanted[6:]
+
+
 def test_main_text_of_made_up_pages():
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><header>Site</header><nav><ul><li><a href=x>Menu</a></ul></nav>"

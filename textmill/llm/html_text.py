@@ -6,10 +6,12 @@ are discounted by the share of its text that is in links.  The <article> or
 <main> around the best element is taken.  Without one it is the best element,
 with the headings, paragraphs and other prose beside it and beside the elements
 around it, as long as these hold little else.
-Menus, forms, scripts and other parts that never hold an article are left out
-before.  So are elements with a class or id that names such a part.  A word
-within a longer name, as in "has-sidebar", only counts if the elements
-with that word hold no more than half of the page's text.
+Menus, scripts and other parts that never hold an article are left out
+before.  So are elements with a class or id that names such a part.  Forms, and elements
+where such a word is part of a longer name, as in "comment-list", are left out unless
+the page's heading or first article is inside: then they are wrapped around the page.
+Names that only tell how a page is laid out, as "has-sidebar", don't count.  How much text
+an element has makes no difference.
 
 Inside a block white space becomes one space; blocks are joined by line breaks
 in page order.  Null and empty pages, and pages without text, give an empty text.
@@ -19,7 +21,7 @@ Pages of any nesting depth are read without recursion.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,7 +33,7 @@ from textmill.llm.common import read_columns, ready_for_python
 #: Elements whose content isn't text of the page, or never part of an article.
 NEVER_TEXT = frozenset(
     "script style noscript template svg math iframe object canvas audio video map head title "
-    "nav aside footer form button select option textarea input dialog menu".split()
+    "nav aside footer button select option textarea input label legend dialog menu".split()
 )
 #: Words in a class, id or role that mark parts around the article.
 AROUND = frozenset(
@@ -40,8 +42,10 @@ AROUND = frozenset(
     "pager pagination popup promo promoted promotion related replies respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that turn a name with one of those into a description of the page's layout.
+LAYOUT = frozenset("has no with without open opened closed enabled disabled left right layout page".split())
 BLOCKS = frozenset(
-    "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+    "address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -63,10 +67,13 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "chars", "link_chars", "points", "skipped", "around", "prose")
+    __slots__ = ("tag", "parent", "chars", "link_chars", "points", "skipped", "doubtful", "wraps", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool, around: frozenset[str] = frozenset()):
-        self.tag, self.parent, self.skipped, self.around = tag, parent, skipped, around
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, doubtful: bool = False):
+        self.tag, self.parent, self.skipped = tag, parent, skipped
+        #: The nearest element from here upwards that may stand around the article or be wrapped around the page.
+        self.doubtful: Element | None = self if doubtful else parent and parent.doubtful
+        self.wraps = False
         self.prose = tag in PROSE
         self.chars = self.link_chars = 0
         self.points = ARTICLE_BONUS.get(tag, 0.0)
@@ -89,25 +96,33 @@ class PageReader(HTMLParser):
         self.pieces: list[list[tuple[str, Element, bool]]] = []
         self.text: list[tuple[str, Element, bool]] = []
         self.links = 0
+        self.started = False
 
     def end_block(self) -> None:
         if self.text:
             self.pieces.append(self.text)
         self.text = []
 
+    def mark_wrappers(self) -> None:
+        """The heading or first article is here, so what is around it belongs to the page."""
+        at = self.here.doubtful
+        while at and not at.wraps:
+            at.wraps = True
+            at = at.parent.doubtful
+
     def blocks(self) -> list[tuple[Element, str, int]]:
         """The element, text and characters in links of each block that isn't around the article."""
-        total, named = 0, Counter()
-        for data, element, linked in (piece for block in self.pieces for piece in block):
-            if not linked:
-                size = len(data.strip())
-                total += size
-                for word in element.around:
-                    named[word] += size
-        around = {word for word in AROUND if 2 * named[word] <= total}
+        stays = {None: True}
+        for element in self.elements:  # parents come first
+            if element.doubtful is element:
+                stays[element] = element.wraps and stays[element.parent.doubtful]
+        found = self._joined([[piece for piece in block if stays[piece[1].doubtful]] for block in self.pieces])
+        return found or self._joined(self.pieces)
+
+    @staticmethod
+    def _joined(blocks: list[list[tuple[str, Element, bool]]]) -> list[tuple[Element, str, int]]:
         found = []
-        for block in self.pieces:
-            block = [piece for piece in block if around.isdisjoint(piece[1].around)]
+        for block in blocks:
             if text := " ".join("".join([data for data, _, _ in block]).split()):
                 found.append((block[0][1], text, min(sum(len(data.strip()) for data, _, linked in block if linked), len(text))))
         return found
@@ -120,19 +135,23 @@ class PageReader(HTMLParser):
             self.close_before(tag)
         if tag in VOID:
             return
-        skipped = self.here.skipped or tag in NEVER_TEXT or (tag == "header" and not self.within("article"))
-        around = self.here.around
+        skipped = self.here.skipped or tag in NEVER_TEXT or (tag == "header" and not self.within("article", "main"))
+        doubtful = tag == "form"
         if not skipped and tag not in ("html", "body", "article", "main"):
             names = {name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()}
             skipped = not AROUND.isdisjoint(names)
-            around = around.union(*(AROUND.intersection(_NAME_PARTS.findall(name)) for name in names))
-        self.here = Element(tag, self.here, skipped, around)
+            parts = [set(_NAME_PARTS.findall(name)) for name in names]
+            doubtful |= any(AROUND & words and not LAYOUT & words for words in parts)
+        self.here = Element(tag, self.here, skipped, doubtful)
+        if not skipped and (tag in ("h1", "main") or tag == "article" and not self.started):
+            self.started = True  # articles that come later can be comments
+            self.mark_wrappers()
         self.elements.append(self.here)
         self.links += tag == "a"
 
-    def within(self, tag: str) -> bool:
+    def within(self, *tags: str) -> bool:
         at: Element | None = self.here
-        while at and at.tag != tag:
+        while at and at.tag not in tags:
             at = at.parent
         return at is not None
 
@@ -248,7 +267,7 @@ def text_column(spark: SparkSession, html: Column) -> Column:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """``pages`` with the main text of ``html`` in ``text`` and its length in ``n_chars``."""
+    """``pages`` with the main text of ``html`` in ``text`` and its length in ``n_chars``, which replace columns of those names."""
     return pages.withColumn("text", text_column(pages.sparkSession, F.col("html"))).withColumn("n_chars", F.length("text").cast("long"))
 
 

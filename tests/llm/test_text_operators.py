@@ -127,6 +127,25 @@ def test_words_within_class_names_do_not_hide_the_article():
     assert html_text.main_text(parts).count("Part") == 4
 
 
+def test_related_licences():
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    for text, name in [
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("This work is licensed under the Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        (gnu.format("program", "General Public License", "2"), "GPL-2.0"),
+        (gnu.format("program", "General Public License", "3"), "GPL-3.0"),
+        (gnu.format("library", "Lesser General Public License", "2.1"), "LGPL-2.1"),
+        (gnu.format("program", "Affero General Public License", "3"), "AGPL-3.0"),
+        ("This code is licensed under the terms of the BSD license.", "BSD"),
+        ("This code is licensed under the terms of the MIT license.", "MIT"),
+    ]:
+        assert [found for found, _ in index.scan(text)] == [name], text
+        assert [found for found, _ in index.scan(f"Some words first. {text} And 3 more after it.")] == [name], text
+    assert index.scan("This work is licensed under a Creative Commons Attribution 3.0 International License.") == []
+
+
 def test_licences_by_brute_force():
     index = licenses.TemplateIndex(licenses.TEMPLATES)
     for name, text in licenses.TEMPLATES:

@@ -8,7 +8,8 @@ text, its sentences, its paragraphs and the whole text, so that a one-line notic
 is found as well as a licence file.  Notices inside other text, or in comments with
 marks on each line, are found by windows of a template's length.  They start where
 the text has one of the template's rarer bigrams; a passage without any of these
-can't reach the limit.  Of matches that overlap the likest counts.
+can't reach the limit.  Related licences differ in a word or a number only, so those
+have to be the same in passage and template, however alike the rest is.  Of matches that overlap the likest counts.
 
 A null or empty text has no licence.  Of equally similar templates the first
 by name counts.  Template rows without a name or words are ignored.
@@ -42,8 +43,25 @@ TEMPLATES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD", "This project is licensed under the terms of the BSD license."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -52,6 +70,11 @@ TEMPLATES = [
     ("All rights reserved", "All rights reserved."),
 ]
 
+#: Words that only some of several related licences have.
+TELLING = frozenset(
+    "affero apache bsd commercial derivatives isc lesser library mit mozilla nc nd noncommercial noderivatives sa sharealike".split()
+)
+
 _WORD = re.compile(r"[^\W_]+")
 #: Ends of lines, sentences and paragraphs.
 _ENDS = [re.compile(r"\n"), re.compile(r"(?<=[.!?])\s+|\n"), re.compile(r"\n\s*\n")]
@@ -63,6 +86,11 @@ def bigrams(text: str) -> Counter:
     return Counter(zip(words, words[1:], strict=False)) if len(words) > 2 else Counter()
 
 
+def telling(grams: Counter) -> set[str]:
+    """The words that tell related licences apart, and the digits of version numbers."""
+    return {word for word, _ in grams if word in TELLING or (len(word) == 1 and word.isdecimal())}
+
+
 class TemplateIndex:
     """Templates by their number of bigrams."""
 
@@ -106,7 +134,7 @@ class TemplateIndex:
         for size in self.fitting.get(grams.total(), ()):
             for name, own in self.by_size[size]:
                 likeness = 2 * (grams & own).total() / (grams.total() + size)
-                if likeness >= self.limit and (found is None or (-likeness, name) < (-found[0], found[1])):
+                if likeness >= self.limit and (found is None or (-likeness, name) < (-found[0], found[1])) and telling(grams) == telling(own):
                     found = likeness, name
         return found
 
@@ -135,7 +163,7 @@ class TemplateIndex:
                 window = ["", *words[start : start + size], ""]
                 grams = Counter(zip(window, window[1:], strict=False))
                 likeness = 2 * (grams & own).total() / (grams.total() + own.total())
-                if likeness >= self.limit:
+                if likeness >= self.limit and telling(grams) == telling(own):
                     found.append((-likeness, name, start, start + len(window) - 2))
         return found
 

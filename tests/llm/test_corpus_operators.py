@@ -85,16 +85,31 @@ def test_common_lines_stay_unless_one_document_has_them_together(docs):
     assert left == dict(rows) | {12: "New.\nEnd."}
 
 
-def test_runs_cover_exactly_the_passages_that_one_document_has():
+def test_alignment_finds_all_common_blocks():
     r = random.Random(3)
     for _ in range(300):
-        sizes = [r.randint(1, 30) for _ in range(r.randint(0, 12))]
-        runs = list(zip(*(x.tolist() for x in line_dedup.runs_of(sizes, 20)), strict=True))
-        assert len(set(runs)) == len(runs) and all(sum(sizes[a:b]) >= 20 for a, b in runs)
-        for a in range(len(sizes)):
-            for b in range(a + 1, len(sizes) + 1):
-                covered = {p for x, y in runs if a <= x and y <= b for p in range(x, y)}
-                assert covered == (set(range(a, b)) if sum(sizes[a:b]) >= 20 else set())
+        passages = [[100 * k + n for n in range(r.randint(1, 5))] for k in range(1, 5)]
+        own = iter(range(1000, 2000))
+        earlier, later, wanted = [], [], set()
+        for passage in r.sample(passages, 4):
+            earlier += [next(own), *passage]
+        for passage in r.sample(passages, r.randint(0, 4)):
+            later += [next(own), *passage]
+            wanted |= {len(later) - k for k in range(1, len(passage) + 1)} if len(passage) >= 3 else set()
+        blocks = line_dedup.common_blocks(earlier, later, [7] * len(later), 20)
+        found = {place for a, b in blocks for place in range(a, b)}
+        assert found >= wanted and all(later[place] < 1000 for place in found) and (wanted or not found)
+        pairs = line_dedup.align(earlier, later)
+        assert pairs == sorted(pairs) and all(earlier[y] == later[x] for x, y in pairs)
+        assert [y for _, y in pairs] == sorted({y for _, y in pairs})
+
+
+def test_short_lines_beside_a_repeated_passage_go_too(docs):
+    passage = " ".join(f"word{n}" for n in range(30))
+    head, foot = "Read our news every day.", "Terms of use apply here."
+    rows = [(n, f"{head}\nText {n}.\n{passage}\nMore {n}.\n{foot}") for n in range(3)] + [(3, f"{head}\nOther text.")]
+    left = {r["doc_id"]: r["text"].split() for r in line_dedup.drop_repeated_lines(docs(rows)).collect()}
+    assert left == {0: rows[0][1].split(), 1: ["Text", "1.", "More", "1."], 2: ["Text", "2.", "More", "2."], 3: rows[3][1].split()}
 
 
 def test_repeated_lists_and_scripts_without_spaces_are_found(docs):

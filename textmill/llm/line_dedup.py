@@ -1,25 +1,33 @@
-"""Line deduplication by runs of lines that an earlier document has.
+"""Line deduplication by aligning documents that share rare lines.
 
 Text ends up repeated in the middle of a paragraph as often as on lines of its
 own.  A line here is therefore a piece that stops at a line break, the end of a
 sentence or before a capital letter.  Every piece has its place, however short.
 
-A run is the shortest row of neighbouring lines, from a line on or up to it, that
-has at least twenty words.  A run is deleted if one earlier document, by id, has
-the same lines next to each other in the same order.  The runs of a longer
-repeated passage cover it from its first line to its last, wherever it stands.  Common
-lines that stand apart, or together only here, stay.  White space makes no difference.  In scripts without spaces sentence marks
+Most lines are in one document only, and even of common ones few follow each other
+twice.  So lines are looked up in pairs of neighbours, and long ones alone.  Where such rare pieces
+of at least twenty words stand next to each other and all occur in earlier documents,
+each names its first holder, and the document is aligned with those.  A patience diff puts
+lines that both have once in the longest common order, then fills the gaps.  It is repeated on
+what is left, so that passages may have moved.  Common blocks of twenty words are deleted from the
+later document, and so are shorter ones, down to five words, that are aligned with them:
+repeated headers, footers and single lines.  Common lines that stand apart, or
+together only here, stay.
+
+White space makes no difference.  In scripts without spaces sentence marks
 end a line, and words are counted by their usual length.
 The work grows with the number of lines and not with the pairs of their holders.
 
 A document never loses lines to itself or to a later one, so one copy of each
 line stays.  Null texts and rows without an id are left alone.  A copy of an
-earlier document keeps its row, with an empty text if it has a run.
+earlier document keeps its row, with an empty text if it has a block.  An empty table stays empty.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +40,10 @@ from textmill.llm.common import read_columns, ready_for_python, set_aside, store
 
 #: A repeated passage with fewer words stays.
 BLOCK_WORDS = 20
+#: Beside such a passage, shorter blocks that both documents have go too, down to this many words.
+SHORT_BLOCK_WORDS = 5
+
+_ODD = 0x9E3779B97F4A7C15
 
 _BREAK = re.compile(r"\n\s*|(?<=[.!?])[^\S\n]+|[^\S\n]+(?=[A-Z\u00c0-\u00d6\u00d8-\u00de\u0391-\u03a9\u0410-\u042f])|$")
 #: Scripts without spaces between words: Chinese and Japanese, and those from Thai to Khmer with longer words.
@@ -57,24 +69,94 @@ def lines_of(text: str) -> list[tuple[int, str, int]]:
     return lines
 
 
-def runs_of(sizes: list[int], block_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First line, and the one after the last, of each shortest run of ``block_words`` from a line on or up to it."""
-    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    last = np.searchsorted(ends, ends[:-1] + block_words)
-    first = np.searchsorted(ends, ends[1:] - block_words, "right") - 1
-    places = np.arange(len(sizes))
-    on, up = last <= len(sizes), first >= 0
-    # A run up to a line that is also the shortest from its first line on counts once.
-    up &= last[first] != places + 1
-    return np.concatenate([places[on], first[up]]), np.concatenate([last[on], places[up] + 1])
-
-
-def hashed_runs(text: str, block_words: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The runs of a text and their hashes."""
+def hashed_lines(text: str, block_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and words of each line, and of the rare piece that starts there: a long line, or two neighbours."""
     lines = lines_of(text)
-    firsts, ends = runs_of([n for _, _, n in lines], block_words)
-    digests = b"".join([xxhash.xxh64_digest(words) for _, words, _ in lines])
-    return firsts, ends, [xxhash.xxh64_intdigest(digests[8 * a : 8 * b]) for a, b in zip(firsts.tolist(), ends.tolist(), strict=True)]
+    hashes = np.array([xxhash.xxh64_intdigest(words) for _, words, _ in lines], np.uint64)
+    sizes = np.array([n for _, _, n in lines], np.int32)
+    alone = sizes >= block_words
+    rare, rare_sizes = hashes.copy(), sizes.copy()
+    rare[:-1] = np.where(alone[:-1], hashes[:-1], hashes[:-1] * np.uint64(_ODD) + hashes[1:])
+    rare_sizes[:-1] += np.where(alone[:-1], 0, sizes[1:])
+    kept = len(lines) if len(lines) and alone[-1] else len(lines) - 1  # a short last line starts nothing
+    return hashes.view(np.int64), sizes, rare[:kept].view(np.int64), rare_sizes[:kept]
+
+
+def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest part of ``pairs``, sorted by the first number, that also rises in the second."""
+    ends: list[int] = []
+    last: list[int] = []
+    before = [-1] * len(pairs)
+    for n, (_, place) in enumerate(pairs):
+        at = bisect_left(ends, place)
+        ends[at:at + 1], last[at:at + 1] = [place], [n]
+        before[n] = last[at - 1] if at else -1
+    chain, n = [], last[-1] if last else -1
+    while n >= 0:
+        chain.append(pairs[n])
+        n = before[n]
+    return chain[::-1]
+
+
+def _common(earlier: list[int], later: list[int], once: bool) -> list[tuple[int, int]]:
+    """Places in ``later`` and ``earlier`` of their common lines in order: those that both have ``once``,
+    or else the n-th occurrence of a line in one with the n-th in the other."""
+    places: list[dict] = []
+    for lines in (earlier, later):
+        seen: Counter = Counter()
+        found = {}
+        for place, line in enumerate(lines):
+            found[line, seen[line]] = place
+            seen[line] += 1
+        places.append({key: place for key, place in found.items() if not once or seen[key[0]] == 1})
+    return _in_order([(place, places[0][key]) for key, place in places[1].items() if key in places[0]])
+
+
+def align(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
+    """A patience diff: places in ``later`` and ``earlier`` of lines that correspond, in order."""
+    fixed = [(-1, -1), *_common(earlier, later, once=True), (len(later), len(earlier))]
+    found = []
+    for (a, b), (c, d) in zip(fixed, fixed[1:], strict=False):
+        if c - a > 1 and d - b > 1:
+            found += [(a + 1 + x, b + 1 + y) for x, y in _common(earlier[b + 1 : d], later[a + 1 : c], once=False)]
+        found.append((c, d))
+    return found[:-1]
+
+
+def common_blocks(earlier: list[int], later: list[int], sizes: list[int], block_words: int) -> list[tuple[int, int]]:
+    """First line, and the one after the last, of the blocks of ``later`` that ``earlier`` has too.
+
+    ``sizes`` has the words of each line of ``later``.  No block of at least
+    ``block_words`` means that there are none at all.
+    """
+    together = set(zip(earlier, earlier[1:], strict=False))
+    rest, found, short = list(later), [], []
+    while pairs := align(earlier, rest):
+        blocks: list[list[int]] = []
+        for (x, y), (px, py) in zip(pairs, [(-2, -2), *pairs], strict=False):
+            if x == px + 1 and y == py + 1:
+                blocks[-1][1] = x + 1
+            else:
+                blocks.append([x, x + 1])
+        words = [sum(sizes[a:b]) for a, b in blocks]
+        long = [(a, b) for (a, b), n in zip(blocks, words, strict=True) if n >= block_words]
+        found += long
+        if long:
+            short += [(a, b) for (a, b), n in zip(blocks, words, strict=True) if SHORT_BLOCK_WORDS <= n < block_words]
+        # What is left may have moved: look again at lines that are next to each other in both, and at long ones.
+        for a, b in blocks:
+            rest[a:b] = [None] * (b - a)
+        beside = [pair in together for pair in zip(rest, rest[1:], strict=False)]
+        may = zip(rest, sizes, [False, *beside], [*beside, False], strict=True)
+        rest = [line if before or after or size >= block_words else None for line, size, before, after in may]
+    return found + short if found else []
+
+
+def _holders(places: np.ndarray, sizes: np.ndarray, ids: np.ndarray, versions: np.ndarray, block_words: int) -> set[tuple[int, int]]:
+    """The first holders of shared lines that stand next to each other with at least ``block_words``."""
+    stretch = np.cumsum(np.diff(places, prepend=places[:1]) != 1)
+    long = np.bincount(stretch, sizes)[stretch] >= block_words
+    return set(zip(ids[long].tolist(), versions[long].tolist(), strict=True))
 
 
 def without_runs(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
@@ -90,31 +172,57 @@ def without_runs(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
     return (rest if rest.strip() else ""), removed
 
 
+def _overlapping(lists: DataFrame, block_words: int) -> DataFrame:
+    """``doc_id, version, first_id, first_version``: which documents to align with which earlier ones."""
+    lines = lists.select("doc_id", "version", F.posexplode(F.arrays_zip("rare", "rare_sizes")).alias("place", "line")).select(
+        "doc_id", "version", "place", F.col("line.rare").alias("hash"), F.col("line.rare_sizes").alias("size"))
+    holders = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.max("doc_id").alias("last_id"))
+    # Small tables of their own: a join of two plain shuffles can split a very common line.
+    shared = stored(holders.where("first.doc_id < last_id").select("hash", F.col("first.doc_id").alias("first_id"), F.col("first.version").alias("first_version")), "line-holders")
+    later = lines.join(shared, "hash").where("doc_id > first_id")
+    found = later.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.struct("place", "size", "first_id", "first_version"))).alias("found"))
+
+    @F.pandas_udf("array<struct<first_id: long, first_version: long>>")
+    def holders_of(places: pd.Series, sizes: pd.Series, ids: pd.Series, versions: pd.Series) -> pd.Series:
+        each = (_holders(*row, block_words) for row in zip(places, sizes, ids, versions, strict=True))
+        return pd.Series([[{"first_id": i, "first_version": v} for i, v in some] for some in each], dtype=object)
+
+    named = holders_of(*[F.col(f"found.{c}") for c in ("place", "size", "first_id", "first_version")])
+    return found.where(F.aggregate("found.size", F.lit(0), lambda a, n: a + n) >= block_words).select("doc_id", "version", F.inline(named))
+
+
 def find_repeats(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id``, ``version`` (a hash of the text) and ``repeats``, the runs of lines that an earlier document has."""
+    """``doc_id``, ``version`` (a hash of the text) and ``repeats``, the blocks of lines that an earlier document has."""
     ready_for_python(docs.sparkSession)
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["lines", "sizes", "rare", "rare_sizes"]
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = pd.DataFrame([hashed_lines(text, block_words) for text in batch.pop("text")], batch.index, columns, dtype=object)
+            yield pd.concat([batch, found], axis=1)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            firsts, ends, hashes = zip(*[hashed_runs(t, block_words) for t in batch["text"]], strict=True)
-            sizes = [len(h) for h in hashes]
-            yield pd.DataFrame({
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                "version": np.repeat(batch["version"].to_numpy(), sizes),
-                "first": np.concatenate(firsts),
-                "end": np.concatenate(ends),
-                "hash": np.array([x for h in hashes for x in h], np.uint64).view(np.int64),
-            })
+            blocks = [
+                common_blocks(earlier.tolist(), later.tolist(), sizes.tolist(), block_words)
+                for earlier, later, sizes in zip(batch["earlier"], batch["lines"], batch["sizes"], strict=True)
+            ]
+            found = batch[["doc_id", "version"]].assign(
+                firsts=pd.Series([[a for a, _ in some] for some in blocks], batch.index, object),
+                ends=pd.Series([[b for _, b in some] for some in blocks], batch.index, object))
+            yield found[[bool(some) for some in blocks]]
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    each = stored(texts.mapInPandas(runs, "doc_id long, version long, first int, end int, hash long"), "line-runs")
-    holders = each.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    # Small tables of their own: a join of two plain shuffles can split a very common run.
-    shared = stored(holders.where("first_id < last_id").select("hash", "first_id"), "run-holders")
-    later = each.join(shared, "hash").where("doc_id > first_id")
-    return later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "end")).alias("repeats"))
+    lists = stored(texts.mapInPandas(split, "doc_id long, version long, lines array<long>, sizes array<int>, rare array<long>, rare_sizes array<int>"), "line-lists")
+    lists = lists.where(F.size("lines") > 0)
+    pairs = stored(_overlapping(lists, block_words), "overlapping")
+    once = lists.select("doc_id", "version", "lines", "sizes").dropDuplicates(["doc_id", "version"])
+    earlier = once.select(F.col("doc_id").alias("first_id"), F.col("version").alias("first_version"), F.col("lines").alias("earlier"))
+    pairs = pairs.join(once, ["doc_id", "version"]).join(earlier, ["first_id", "first_version"])
+    blocks = pairs.select("doc_id", "version", "lines", "sizes", "earlier").mapInPandas(compare, "doc_id long, version long, firsts array<int>, ends array<int>")
+    return blocks.select("doc_id", "version", F.inline(F.arrays_zip(F.col("firsts").alias("first"), F.col("ends").alias("end")))).groupBy(
+        "doc_id", "version").agg(F.collect_set(F.struct("first", "end")).alias("repeats"))
 
 
 def drop_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:

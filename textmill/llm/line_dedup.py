@@ -33,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.llm.common import read_columns, ready_for_python, set_aside, stored
@@ -43,8 +43,6 @@ BLOCK_WORDS = 20
 #: Beside such a passage, shorter blocks that both documents have go too, down to this many words.
 SHORT_BLOCK_WORDS = 5
 
-_ODD = 0x9E3779B97F4A7C15
-
 _BREAK = re.compile(r"\n\s*|(?<=[.!?])[^\S\n]+|[^\S\n]+(?=[A-Z\u00c0-\u00d6\u00d8-\u00de\u0391-\u03a9\u0410-\u042f])|$")
 #: Scripts without spaces between words: Chinese and Japanese, and those from Thai to Khmer with longer words.
 _HAN = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
@@ -69,17 +67,11 @@ def lines_of(text: str) -> list[tuple[int, str, int]]:
     return lines
 
 
-def hashed_lines(text: str, block_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and words of each line, and of the rare piece that starts there: a long line, or two neighbours."""
+def hashed_lines(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and words of each line."""
     lines = lines_of(text)
     hashes = np.array([xxhash.xxh64_intdigest(words) for _, words, _ in lines], np.uint64)
-    sizes = np.array([n for _, _, n in lines], np.int32)
-    alone = sizes >= block_words
-    rare, rare_sizes = hashes.copy(), sizes.copy()
-    rare[:-1] = np.where(alone[:-1], hashes[:-1], hashes[:-1] * np.uint64(_ODD) + hashes[1:])
-    rare_sizes[:-1] += np.where(alone[:-1], 0, sizes[1:])
-    kept = len(lines) if len(lines) and alone[-1] else len(lines) - 1  # a short last line starts nothing
-    return hashes.view(np.int64), sizes, rare[:kept].view(np.int64), rare_sizes[:kept]
+    return hashes.view(np.int64), np.array([size for _, _, size in lines], np.int32)
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -101,11 +93,18 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _common(earlier: list[int], later: list[int], once: bool) -> list[tuple[int, int]]:
     """Places in ``later`` and ``earlier`` of their common lines in order: those that both have ``once``,
     or else the n-th occurrence of a line in one with the n-th in the other."""
+    shared = set(earlier).intersection(later)
+    if not shared:
+        return []
+    ours, theirs = ([(line, place) for place, line in enumerate(lines) if line in shared] for lines in (later, earlier))
+    if len(shared) == len(ours) == len(theirs):  # every common line is there once
+        at = dict(theirs)
+        return _in_order([(place, at[line]) for line, place in ours])
     places: list[dict] = []
-    for lines in (earlier, later):
+    for lines in (theirs, ours):
         seen: Counter = Counter()
         found = {}
-        for place, line in enumerate(lines):
+        for line, place in lines:
             found[line, seen[line]] = place
             seen[line] += 1
         places.append({key: place for key, place in found.items() if not once or seen[key[0]] == 1})
@@ -129,9 +128,12 @@ def common_blocks(earlier: list[int], later: list[int], sizes: list[int], block_
     ``sizes`` has the words of each line of ``later``.  No block of at least
     ``block_words`` means that there are none at all.
     """
-    together = set(zip(earlier, earlier[1:], strict=False))
+    if earlier == later:
+        return [(0, len(later))] if sum(sizes) >= block_words else []
+    known, together = set(earlier), set(zip(earlier, earlier[1:], strict=False))
     rest, found, short = list(later), [], []
-    while pairs := align(earlier, rest):
+    while sum([size for line, size in zip(rest, sizes, strict=True) if line in known]) >= block_words:
+        pairs = align(earlier, rest)
         blocks: list[list[int]] = []
         for (x, y), (px, py) in zip(pairs, [(-2, -2), *pairs], strict=False):
             if x == px + 1 and y == py + 1:
@@ -174,8 +176,13 @@ def without_runs(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
 
 def _overlapping(lists: DataFrame, block_words: int) -> DataFrame:
     """``doc_id, version, first_id, first_version``: which documents to align with which earlier ones."""
-    lines = lists.select("doc_id", "version", F.posexplode(F.arrays_zip("rare", "rare_sizes")).alias("place", "line")).select(
-        "doc_id", "version", "place", F.col("line.rare").alias("hash"), F.col("line.rare_sizes").alias("size"))
+    def piece(line: Column, place: Column) -> Column:
+        """What starts at a line: the line alone if it is long, or with the next one; nothing at a short last line."""
+        size, following = F.get("sizes", place), F.get("lines", place + 1)
+        both = F.struct(place.alias("place"), F.xxhash64(line, following).alias("hash"), (size + F.get("sizes", place + 1)).alias("size"))
+        return F.when(size >= block_words, F.struct(place.alias("place"), line.alias("hash"), size.alias("size"))).when(following.isNotNull(), both)
+
+    lines = lists.select("doc_id", "version", F.inline(F.filter(F.transform("lines", piece), lambda x: x.isNotNull())))
     holders = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "version")).alias("first"), F.max("doc_id").alias("last_id"))
     # Small tables of their own: a join of two plain shuffles can split a very common line.
     shared = stored(holders.where("first.doc_id < last_id").select("hash", F.col("first.doc_id").alias("first_id"), F.col("first.version").alias("first_version")), "line-holders")
@@ -195,12 +202,10 @@ def find_repeats(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id``, ``version`` (a hash of the text) and ``repeats``, the blocks of lines that an earlier document has."""
     ready_for_python(docs.sparkSession)
 
-    columns = ["lines", "sizes", "rare", "rare_sizes"]
-
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = pd.DataFrame([hashed_lines(text, block_words) for text in batch.pop("text")], batch.index, columns, dtype=object)
-            yield pd.concat([batch, found], axis=1)
+            found = [hashed_lines(text) for text in batch.pop("text")]
+            yield batch.assign(lines=pd.Series([x for x, _ in found], batch.index, object), sizes=pd.Series([n for _, n in found], batch.index, object))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,10 +219,10 @@ def find_repeats(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             yield found[[bool(some) for some in blocks]]
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    lists = stored(texts.mapInPandas(split, "doc_id long, version long, lines array<long>, sizes array<int>, rare array<long>, rare_sizes array<int>"), "line-lists")
+    lists = stored(texts.mapInPandas(split, "doc_id long, version long, lines array<long>, sizes array<int>"), "line-lists")
     lists = lists.where(F.size("lines") > 0)
     pairs = stored(_overlapping(lists, block_words), "overlapping")
-    once = lists.select("doc_id", "version", "lines", "sizes").dropDuplicates(["doc_id", "version"])
+    once = lists.dropDuplicates(["doc_id", "version"])
     earlier = once.select(F.col("doc_id").alias("first_id"), F.col("version").alias("first_version"), F.col("lines").alias("earlier"))
     pairs = pairs.join(once, ["doc_id", "version"]).join(earlier, ["first_id", "first_version"])
     blocks = pairs.select("doc_id", "version", "lines", "sizes", "earlier").mapInPandas(compare, "doc_id long, version long, firsts array<int>, ends array<int>")

@@ -43,7 +43,9 @@ BLOCK_WORDS = 20
 #: Beside such a passage, shorter blocks that both documents have go too, down to this many words.
 SHORT_BLOCK_WORDS = 5
 
-_BREAK = re.compile(r"\n\s*|(?<=[.!?])[^\S\n]+|[^\S\n]+(?=[A-Z\u00c0-\u00d6\u00d8-\u00de\u0391-\u03a9\u0410-\u042f])|$")
+#: Each way to end a line begins with white space, which is quick to look for.
+_CAPITAL = "A-Z\u00c0-\u00d6\u00d8-\u00de\u0391-\u03a9\u0410-\u042f"
+_BREAK = re.compile(rf"[\s](?:(?<=\n)\s*|(?<=[.!?][^\S\n])[^\S\n]*|(?<=[^\n])[^\S\n]*(?=[{_CAPITAL}]))")
 #: Scripts without spaces between words: Chinese and Japanese, and those from Thai to Khmer with longer words.
 _HAN = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _THAI = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff"
@@ -56,8 +58,8 @@ def lines_of(text: str) -> list[tuple[int, str, int]]:
     """Start, words and number of words of each line."""
     lines, start = [], 0
     unspaced = not text.isascii() and _UNSPACED.search(text)
-    for found in (_UNSPACED_BREAK if unspaced else _BREAK).finditer(text):
-        at, after = found.span()
+    ends = [found.span() for found in (_UNSPACED_BREAK if unspaced else _BREAK).finditer(text)]
+    for at, after in [*ends, (len(text), len(text))]:
         if words := text[start:at].split():
             line, size = " ".join(words), len(words)
             if unspaced:

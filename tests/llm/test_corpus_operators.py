@@ -138,3 +138,20 @@ def test_longest_rule_wins(spark):
     pages = spark.createDataFrame([(u,) for u in urls] * 2, "url string")
     rows = url_filter.judge(pages, rules).collect()
     assert len(rows) == 2 * len(urls) and all((r["rule"], r["verdict"]) == urls[r["url"]] for r in rows)
+
+
+def test_rules_equal_a_search_through_all_of_them(spark):
+    r = random.Random(9)
+    hosts = ["com", "a.com", "b.a.com", "x.b.a.com", "net", ""]
+    paths = ["", "/", "/a", "/a/", "/a/b/", "/a/b/c", "//", "/b/a/b/"]
+    rules = [(h, p, r.choice(["allow", "block"])) for h in hosts for p in paths if r.random() < 0.4]
+    urls = [f"http://{r.choice(hosts)}{r.choice(paths)}{r.choice(['', 'a', 'b/c', '/b/'])}" for _ in range(300)]
+    deep = "http://b.a.com" + "/a" * 30_000
+    frame = spark.createDataFrame([(u,) for u in [*urls, deep]], "url string")
+    table = spark.createDataFrame(rules, "host string, path string, verdict string")
+    for row in url_filter.judge(frame, table).collect():
+        host, path = row["host"], row["path"]
+        fits = [x for x in rules if (host == x[0] or host.endswith("." + x[0]) and x[0]) and path.startswith(x[1])]
+        best = max(fits, key=lambda x: (len(x[0] + x[1]), len(x[0]), x[2] == "block"), default=(None, None, "allow"))
+        assert (row["rule"], row["verdict"]) == (best[0] + best[1] if fits else None, best[2])
+    assert url_filter.judge(frame, table.limit(0)).where("verdict = 'allow' and rule is null").count() == 301

@@ -182,3 +182,25 @@ def test_toxicity_finds_the_sentence_behind_the_label(docs, spark):
         assert (row["t"]["score"] >= 0.5) == (row["doc_id"] % 2 == 1)
         assert all("grobnik" in s for s in row["t"]["offending"])
 
+
+
+def test_toxicity_in_scripts_without_spaces(docs, spark):
+    r = random.Random(8)
+    clean = lambda: "".join(r.choice("\u5929\u5730\u6c34\u706b\u5c71\u6708\u65e5\u6797") for _ in range(12)) + "\u3002"
+    bad = "\u661f\u9f99\u8c37"  # stands for an insult, made up for the test
+    rows = [(i, clean() + (clean()[:5] + bad + clean() if i % 2 else clean()) + clean()) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(150)], "doc_id long, toxic int")
+    model = toxicity.train(docs(rows), labels)
+    frame = docs(rows[150:])
+    for row in frame.select("doc_id", toxicity.toxicity_column(spark, frame["text"], model).alias("t")).collect():
+        assert (row["t"]["score"] >= 0.5) == (row["doc_id"] % 2 == 1)
+        assert [bad in s for s in row["t"]["offending"]] == [True] * (row["doc_id"] % 2)
+
+
+def test_long_unspaced_texts_are_not_remembered():
+    with open(byte_bpe.default_vocabulary(), "rb") as f:
+        encoder = byte_bpe.Encoder(f.read())
+    r = random.Random(2)
+    texts = ["".join(r.choice("abcdefgh,;") for _ in range(3000)) for _ in range(20)] + ["few short words"]
+    assert encoder.encode(texts) == [encoder.encode([text])[0] for text in texts]
+    assert set(encoder.known) == {"few", " short", " words"}

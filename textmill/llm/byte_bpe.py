@@ -34,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Words remembered by one task before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: Longer pieces of text are forgotten once their batch is done, which bounds the memory in bytes too.
+REMEMBERED_LENGTH = 64
 
 #: Characters of texts whose new words are encoded together.
 CHARS_AT_ONCE = 5_000_000
@@ -188,7 +190,11 @@ class Encoder:
         packed = dict(zip(distinct, self.table.encode_words([w.encode() for w in distinct]), strict=True))
         for chunk in new:
             self.known[chunk] = packed.get(chunk) or b"".join([packed[w] for w in self.words.findall(chunk)])
-        return [b"".join(map(self.known.__getitem__, _chunks(text, self.words))) for text in texts]
+        done = [b"".join(map(self.known.__getitem__, _chunks(text, self.words))) for text in texts]
+        for chunk in new:
+            if len(chunk) > REMEMBERED_LENGTH:
+                del self.known[chunk]
+        return done
 
 
 def _rank_file(vocabulary: str) -> bytes:

@@ -7,7 +7,8 @@ labels, so the model learns which sentences gave a document its label and can
 point to them.
 
 A word counts as itself and as its beginnings, so that inflected and compound
-forms share what is learned; repeats in a sentence count once.  A null or empty text has no sentence and scores 0.
+forms share what is learned; repeats in a sentence count once.  In scripts
+without spaces every two and three neighbouring characters count as words.  A null or empty text has no sentence and scores 0.
 Without any toxic label, nothing does.
 """
 
@@ -30,13 +31,25 @@ from textmill.llm.common import read_columns, ready_for_python, residue, stored
 BUCKETS = 1 << 20
 #: About so many documents of each label are learned from, picked by a hash of their id.
 DOCUMENTS_PER_LABEL = 4_000
-#: The buckets that speak most for toxicity; only these get weights.
-EVIDENCE_BUCKETS = 4_000
 #: Words whose weight one task remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
 
-_SENTENCE = re.compile(r"[^.!?\n]+")
-_WORD = re.compile(r"[^\W_]+")
+#: Thai to Tibetan, Burmese, Khmer, kana and Han characters.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+#: Sentences end at full stops, question and exclamation marks of any script, and at line ends.
+_SENTENCE = re.compile("[^.!?\n\u3002\uff0e\uff01\uff1f\uff61\u0964\u061f\u06d4]+")
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+")
+_UNSPACED_RUN = re.compile(f"[{_UNSPACED}]+")
+
+
+def words_in(text: str) -> set[str]:
+    """The distinct lower-case words of a text."""
+    text = text.lower()
+    words = set(_WORD.findall(text))
+    if not text.isascii():
+        for run in _UNSPACED_RUN.findall(text):
+            words.update(run[i : i + n] for n in (2, 3) for i in range(max(1, len(run) - n + 1)))
+    return words
 
 
 def word_buckets(word: str) -> set[int]:
@@ -67,7 +80,7 @@ def score_sentences(text: str | None, bias: float, words: _Weights) -> tuple[flo
     """The document's probability, and the sentences that are likelier toxic than not."""
     logits, offending = [], []
     for sentence in _SENTENCE.findall(text or ""):
-        evidence = fsum(map(words.__getitem__, set(_WORD.findall(sentence.lower()))))
+        evidence = fsum(map(words.__getitem__, words_in(sentence)))
         if evidence:
             logits.append(bias + evidence)
             if logits[-1] >= 0:
@@ -76,15 +89,14 @@ def score_sentences(text: str | None, bias: float, words: _Weights) -> tuple[flo
     return 1 - float(np.exp(-np.logaddexp(0, logits).sum())) if logits else 0.0, offending
 
 
-def _evidence(sample: DataFrame, buckets: int) -> list[int]:
+def _evidence(sample: DataFrame) -> list[int]:
     """The buckets that are in more toxic documents than chance explains."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for toxic, text in zip(batch["toxic"], batch["text"], strict=True):
-                words = set(_WORD.findall(text.lower()))
-                found[toxic].update(set().union(*map(word_buckets, words)))
+                found[toxic].update(set().union(*map(word_buckets, words_in(text))))
         for toxic in (0, 1):
             yield pd.DataFrame({"bucket": list(found[toxic]), "toxic": toxic, "n": list(found[toxic].values())})
 
@@ -93,8 +105,7 @@ def _evidence(sample: DataFrame, buckets: int) -> list[int]:
     )
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     odds = F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5) * ((sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1)))
-    best = counted.where("bad >= 3").where(odds > 1).select("bucket", (F.col("bad") * odds).alias("gain"))
-    return [r["bucket"] for r in best.orderBy(F.desc("gain"), "bucket").limit(buckets).collect()]
+    return sorted(r["bucket"] for r in counted.where("bad >= 3").where(odds > 1).select("bucket").collect())
 
 
 def fit_noisy_or(sentence: np.ndarray, feature: np.ndarray, document: np.ndarray, toxic: np.ndarray, features: int, steps: int = 300) -> tuple[float, np.ndarray]:
@@ -130,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = DOCUMENTS_PER_LAB
     ready_for_python(docs.sparkSession)
     drawn = F.broadcast(draw_sample(labels, per_label))  # bounded by per_label
     sample = stored(docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text"), "toxicity-sample")
-    index = {b: i for i, b in enumerate(_evidence(sample, EVIDENCE_BUCKETS))}
+    index = {b: i for i, b in enumerate(_evidence(sample))}
 
     def sentences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -138,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = DOCUMENTS_PER_LAB
             for toxic, text in zip(batch["toxic"], batch["text"], strict=True):
                 own = []
                 for sentence in _SENTENCE.findall(text):
-                    buckets = [index[b] for w in sorted(set(_WORD.findall(sentence.lower()))) for b in word_buckets(w) if b in index]
+                    buckets = [index[b] for w in sorted(words_in(sentence)) for b in word_buckets(w) if b in index]
                     if buckets:
                         own.append(buckets)
                 if own:

@@ -1,8 +1,9 @@
 """Allow and block lists for URLs, matched as an equi-join.
 
 A rule names a host and the start of a path, and holds for the host's
-subdomains too.  Each URL is expanded into expressions: every suffix of its
-host with every directory its path runs through.  Expressions meet rules on a
+subdomains too.  Each URL is expanded into expressions: suffixes of its host
+with directories its path runs through, as long as those of some rule, so that
+a path's depth doesn't add any.  Expressions meet rules on a
 short prefix of their digests; the full digests and the rule's whole path then
 confirm the match.  The longest rule wins.  For rules of equal length the longer
 host wins, then ``block``.
@@ -14,7 +15,7 @@ are matched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.llm.common import read_columns
@@ -46,6 +47,14 @@ def _digest(host: str, directory: str):
     return F.sha2(F.concat_ws("\n", host, directory), 256)
 
 
+def _shapes(rules: DataFrame) -> Column:
+    """How many labels the rules' hosts have together with how many directories, each combination once."""
+    labels, depth = F.size(F.split("host", r"\.")), F.size(F.split("path", "/")) - 1
+    found = rules.where("host is not null and path is not null").select(labels.alias("labels"), depth.alias("depth")).distinct().collect()
+    shapes = [(r["labels"], r["depth"]) for r in found] or [(1, 0)]
+    return F.array(*[F.struct(F.lit(n).alias("labels"), F.lit(d).alias("depth")) for n, d in sorted(shapes)])
+
+
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning rule of each distinct ``(host, path)`` that has one: ``rule`` and ``verdict``."""
     keyed = rules.select(
@@ -54,16 +63,13 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     keyed = keyed.select("rule_host", "rule_path", "verdict", _digest("rule_host", "directory").alias("rule_digest"))
     keyed = keyed.withColumn("prefix", F.substring("rule_digest", 1, PREFIX_DIGITS))
-    labels, steps = F.split("host", r"\."), F.split("path", "/")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels))))
-    directories = F.transform(
-        F.sequence(F.lit(0), F.size(steps) - 1),
-        lambda i: F.when(i == 0, "").otherwise(F.concat(F.concat_ws("/", F.slice(steps, 1, i)), F.lit("/"))),
-    )
+    labels, depth = F.size(F.split("host", r"\.")), F.size(F.split("path", "/")) - 1
     expressions = (
         addresses.select("host", "path").distinct()
-        .select("host", "path", F.explode(suffixes).alias("suffix"), directories.alias("directories"))
-        .select("host", "path", "suffix", F.explode("directories").alias("directory"))
+        .select("host", "path", labels.alias("host_labels"), depth.alias("path_depth"), F.inline(_shapes(rules)))
+        .where("labels <= host_labels and depth <= path_depth")
+        .withColumn("suffix", F.expr("substring_index(host, '.', -labels)"))
+        .withColumn("directory", F.expr("if(depth = 0, '', concat(substring_index(path, '/', depth), '/'))"))
         .select("host", "path", _digest("suffix", "directory").alias("digest"))
         .withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS))
     )
@@ -77,7 +83,10 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``pages`` with ``host``, ``path``, the winning ``rule`` and the ``verdict``."""
+    """``pages`` with ``host``, ``path``, the winning ``rule`` and the ``verdict``.
+
+    Columns of those names that ``pages`` already has are replaced.
+    """
     placed = with_address(pages.drop("host", "path", "rule", "verdict"))
     found = placed.join(match_rules(placed, rules), ["host", "path"], "left")
     return found.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))

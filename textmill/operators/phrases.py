@@ -174,12 +174,21 @@ def merge_phrases(clean: DataFrame, phrases: DataFrame, text: str = "clean_text"
     of the previous one.
 
     The phrase list is bounded (at most ``top`` per length), so it travels as
-    one array literal and the replacement runs per row inside the JVM.
+    literals.  A phrase can only be in a text that has the same two characters
+    around a space, so one pass over a text's spaces finds the few phrases worth
+    trying.  Words hold no underscores, as cleaning removes them.
     """
     rows = phrases.orderBy(F.desc("n"), "rank").select("phrase").collect()
     ordered = [r.phrase for r in rows]
     if not ordered:
         return clean.select("doc_id", F.col(text).alias("clean_text"))
-    arr = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(p.replace(" ", "_")).alias("j")) for p in ordered])
-    merged = F.aggregate(arr, F.col(text), lambda acc, ph: F.replace(acc, ph["p"], ph["j"]))
-    return clean.select("doc_id", F.when(F.col(text).isNull(), F.lit(None)).otherwise(merged).alias("clean_text"))
+    by_space: dict[str, list[int]] = {}
+    for i, phrase in enumerate(ordered):
+        at = phrase.index(" ")
+        by_space.setdefault(phrase[at - 1 : at + 2], []).append(i)
+    found = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit("(?s)(?=([^ ] [^ ]))"), 1))
+    places = F.create_map(*[x for key, at in by_space.items() for x in (F.lit(key), F.array(*map(F.lit, at)))])
+    tried = F.array_sort(F.flatten(F.filter(F.transform(found, lambda key: F.try_element_at(places, key)), lambda at: at.isNotNull())))
+    words = F.array(*map(F.lit, ordered))
+    merged = F.aggregate(tried, F.col(text), lambda acc, i: F.replace(acc, F.get(words, i), F.translate(F.get(words, i), " ", "_")))
+    return clean.select("doc_id", merged.alias("clean_text"))

@@ -95,5 +95,6 @@ def sparse_vectors(docs: DataFrame, cells: DataFrame, size: int, out: str = "fea
         F.coalesce("_ids", F.array().cast("array<int>")).alias("indices"),
         F.coalesce("_values", F.array().cast("array<double>")).alias("values"))
     path = run_dir(spark, "vectors")
-    docs.join(rows, "doc_id", "left").select(*[docs[c] for c in docs.columns], vector.alias(out)).write.parquet(path)
+    found = docs.join(rows, "doc_id", "left").select(*[docs[c] for c in docs.columns], vector.alias(out))
+    found.sortWithinPartitions("doc_id").write.parquet(path)  # seeded fits depend on the order of rows
     return spark.read.schema(StructType([*docs.schema, StructField(out, VectorUDT())])).parquet(path)

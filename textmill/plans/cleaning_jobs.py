@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions import text as T
@@ -132,9 +132,16 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` posts of the deduplicated corpus by id, all columns."""
+    """The first ``n`` posts of the deduplicated corpus by id, all columns.
+
+    Their ids are found first, each task passing on its ``n`` lowest; only the
+    rows with these ids are then read in full.
+    """
     posts = tables.read_table(spark, data_dir, "posts")
-    latest = tables.latest_posts(posts, [c for c in posts.columns])
+    place = F.dense_rank().over(Window.orderBy("tweet_id"))
+    first = posts.where("tweet_id is not null").select("tweet_id", place.alias("place")).where(F.col("place") <= n)
+    ids = [r["tweet_id"] for r in first.select("tweet_id").distinct().collect()]
+    latest = tables.latest_posts(posts.where(F.col("tweet_id").isin(ids)), posts.columns)
     return latest.orderBy("tweet_id").limit(n).select(*posts.columns)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import plain_rules as R
 from textmill.functions import porter
 from textmill.functions import text as T
+from textmill.operators import cleaning as C
 from textmill.operators import entities as E
 from textmill.sources import tables
 
@@ -122,6 +123,16 @@ def test_cleaning_cases(spark):
     assert got[9].c5 == "" and got[10].c9 == " "
 
 
+def test_terms_are_stemmed_once_for_all_batches(monkeypatch):
+    stemmed = []
+    monkeypatch.setattr(porter, "stem", lambda term: stemmed.append(term) or term[:3])
+    monkeypatch.setattr(C, "REMEMBERED_TERMS", 2)
+    stems = C._Stems({"went": "going"})
+    assert [stems[t] for t in ("went", "cats", "went", "cats")] == ["goi", "cat", "goi", "cat"]
+    assert stemmed == ["going", "cats"]
+    assert stems["dogs"] == "dog" and len(stems) == 1
+
+
 def test_porter_cases():
     cases = {
         "caresses": "caress", "ponies": "poni", "ties": "tie", "caress": "caress", "cats": "cat",

@@ -1,6 +1,8 @@
 """Every cleaning step and entity kind agrees with the brute-force rules on
 whole tables (sf0.01 and the odd-row copy) and on hand-made cases."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +125,14 @@ def test_cleaning_cases(spark):
     assert got[9].c5 == "" and got[10].c9 == " "
 
 
+def test_long_words_take_linear_time(spark):
+    long = "a" * 400_000  # made up: quadratic steps would take minutes
+    df = spark.createDataFrame([(f"{long} b2c \u0663d {long}",)], "text string")
+    start = time.monotonic()
+    assert df.select(T.strip_digits(F.col("text"))).first()[0] == f"{long} bc  {long}"
+    assert time.monotonic() - start < 30
+
+
 def test_terms_are_stemmed_once_for_all_batches(monkeypatch):
     stemmed = []
     monkeypatch.setattr(porter, "stem", lambda term: stemmed.append(term) or term[:3])

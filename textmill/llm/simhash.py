@@ -101,7 +101,8 @@ def linked_in_group(members: np.ndarray, distance: int) -> tuple[np.ndarray, np.
         near[i + a[ok], b[ok]] = True
     lowest = members
     while True:
-        reached = np.where(near, lowest, np.iinfo(np.int64).max).min(1)
+        some = (near[i : i + 256] for i in range(0, len(members), 256))  # all at once would need eight times the room of near
+        reached = np.concatenate([np.where(rows, lowest, np.iinfo(np.int64).max).min(1) for rows in some])
         if (reached == lowest).all():
             break
         lowest = reached

@@ -1,12 +1,13 @@
 """Copy campaigns against a comparison of all pairs of word sets."""
 
 import os
+import random
 
 import pytest
 from folders import data_root
 from pyspark.sql import functions as F
 
-from textmill.operators import cleaning, vectors
+from textmill.operators import cleaning, near_duplicates, vectors
 from textmill.operators.near_duplicates import near_duplicate_groups
 from textmill.plans import author_jobs
 from textmill.sources import tables
@@ -93,3 +94,34 @@ def test_many_pairs_within_one_template(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit(1).alias("author_id"), F.concat(template, pair, own).alias("tokens"))
     groups = near_duplicate_groups(docs)
     assert groups.where("group_id = doc_id - doc_id % 2").count() == 4000
+
+
+def made_up_sets(draw, n, longest, words):
+    """Random word sets, a third of them an earlier one with a few words changed."""
+    sets = []
+    for _ in range(n):
+        own = set(draw.choice(sets)) if sets and draw.random() < 0.33 else set(draw.sample(range(words), draw.randint(1, longest)))
+        for _ in range(draw.randint(0, 1 + len(own) // 10)):
+            own ^= {draw.randrange(words)}
+        sets.append(sorted(own) or [0])
+    return [list(s) for s in sorted({tuple(s) for s in sets})]
+
+
+@pytest.mark.parametrize(("similarity", "longest"), [(0.8, 20), (0.5, 6), (0.8, 180)])
+def test_no_link_is_lost_or_made_up(spark, similarity, longest):
+    sets = made_up_sets(random.Random(longest), 500, longest, 400)
+    likeness = lambda a, b: len(a & b) / len(a | b)
+    plain = [set(s) for s in sets]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if likeness(plain[a], plain[b]) >= similarity]
+    want = components(len(sets), links)
+    rows = spark.createDataFrame([(i, [str(w) for w in s]) for i, s in enumerate(sets)], "set_id long, words array<string>")
+    got = components(len(sets), [(r.u, r.v) for r in near_duplicates.joined_sets(rows, similarity).collect()])
+    assert links and len(set(zip(want, got, strict=True))) == len(set(want)) == len(set(got))
+
+
+def test_different_texts_of_common_words_seldom_meet(spark):
+    draw = random.Random(1)
+    sets = [(i, [str(w) for w in draw.sample(range(300), 12)]) for i in range(3000)]
+    keys = near_duplicates._keys(spark.createDataFrame(sets, "set_id long, words array<string>"), 0.8)
+    meetings = keys.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert meetings < 10 * len(sets)

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from textmill.operators import cleaning, metrics, phrases, reduction, topics, vectors
@@ -92,6 +93,26 @@ def test_silhouette_by_definition(spark, block_size):
     assert {x.labeling: x.silhouette for x in found} == pytest.approx({i: silhouette(points.tolist(), x) for i, x in enumerate(labelings)})
 
 
+@pytest.mark.parametrize("second", [0, 700])
+def test_distance_sums_take_one_row_for_each_point(second):
+    r = np.random.default_rng(4)
+    points = r.random((1100, 90)) * (r.random((1100, 90)) < 0.1)
+    points[[3, 600]] = 0
+    labs = np.stack([r.integers(0, 3, 1100), r.integers(0, 2, 1100)], axis=1)
+    keys = [np.flatnonzero(p) for p in points]
+    side = (np.arange(1100) < second).astype(np.int32)
+    block = pa.table({
+        "doc_id": np.arange(1100), "keys": pa.array(keys, pa.list_(pa.int64())), "vals": pa.array([p[k] for p, k in zip(points, keys)], pa.list_(pa.float64())),
+        "labs": pa.array(labs.tolist(), pa.list_(pa.int32())), "side": side})
+    found = metrics._block_sums([3, 2])(block).to_pydict()
+    apart = np.sqrt(((points[:, None] - points[None]) ** 2).sum(2))
+    if second:
+        apart[side[:, None] == side[None]] = 0
+    members = np.hstack([np.eye(3)[labs[:, 0]], np.eye(2)[labs[:, 1]]])
+    assert len(found["doc_id"]) == 1100
+    assert np.array(found["sums"]) == pytest.approx((apart @ members)[found["doc_id"]], abs=1e-4)
+
+
 def test_singular_vectors_equal_numpy(spark):
     r = np.random.default_rng(5)
     matrix = r.random((30, 8)) * (r.random((30, 8)) < 0.5)

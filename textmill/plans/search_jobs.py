@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from textmill.operators import cleaning as C
 from textmill.operators import topics as TP
 from textmill.operators import vectors as V
 from textmill.operators.entities import top_per_group
+from textmill.operators.lda import TopicModel
 from textmill.plans import topic_jobs
 from textmill.plans.cluster_jobs import tfidf_space
 from textmill.session import run_dir, stored
@@ -55,13 +55,12 @@ def topics_of(spark: SparkSession, data_dir: str, posts: DataFrame, model_dir: s
     Tokens outside the model's vocabulary are ignored.  A post without known
     tokens has the mixture that the model expects of any post.
     """
-    model = LocalLDAModel.load(os.path.join(model_dir, "model"))
-    model.setTopicDistributionCol("theta")
+    model = TopicModel.load(spark, os.path.join(model_dir, "model"))
     vocab, phrases = (spark.read.parquet(os.path.join(model_dir, name)) for name in ("vocabulary", "phrases"))
     clean = C.cleaned(posts, "lda", C.Lexicons.load(spark, data_dir))
     tokens = stored(topic_jobs.topic_tokens(spark, data_dir, clean, phrases), "new-tokens")
     counts = topic_jobs.count_vectors(tokens, vocab)
-    mixtures = TP.document_topics(model, counts, model.estimatedDocConcentration().toArray().tolist())
+    mixtures = TP.document_topics(model, counts)
     known = counts.select("doc_id", F.col("n_tokens").cast("long").alias("known_tokens"))
     return mixtures.join(known, "doc_id").select("doc_id", "topic", "known_tokens", "weight")
 

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from textmill.operators import cleaning, metrics, phrases, reduction, topics, vectors
 from textmill.plans import cleaning_jobs
@@ -154,3 +155,19 @@ def test_word_counts_add_up(spark, sf0001):
     assert (total.tokens, total.distinct_words) == (sum(counts.values()), len(counts))
     top = cleaning_jobs.top_words(spark, sf0001).collect()
     assert [(r.word, r.frequency) for r in top] == sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:20]
+
+
+def test_each_pair_of_blocks_has_a_task_of_its_own(spark):
+    dealt = metrics.block_pairs(spark.range(2000).withColumnRenamed("id", "doc_id"), 12)
+    pairs = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("pair").alias("pairs"), F.countDistinct("doc_id", "side").alias("points"), F.count("*").alias("rows")).collect()
+    assert sorted(r["pairs"][0] for r in pairs) == list(range(78))
+    assert all(len(r["pairs"]) == 1 and r["points"] == r["rows"] for r in pairs)
+
+
+def test_mixtures_are_scored_with_their_own_labels(spark):
+    r = np.random.default_rng(6)
+    points = np.vstack([r.normal(c, 0.1, (40, 2)) for c in (0, 5, 10)])
+    coords = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "doc_id long, coords array<double>")
+    found = {x.k: x.silhouette for x in metrics.mixture_sweep(coords, [3, 2], 2, 1).collect()}
+    assert sorted(found) == [2, 3]
+    assert found[3] == pytest.approx(silhouette(points.tolist(), [i // 40 for i in range(120)]))

@@ -171,3 +171,12 @@ def test_mixtures_are_scored_with_their_own_labels(spark):
     found = {x.k: x.silhouette for x in metrics.mixture_sweep(coords, [3, 2], 2, 1).collect()}
     assert sorted(found) == [2, 3]
     assert found[3] == pytest.approx(silhouette(points.tolist(), [i // 40 for i in range(120)]))
+
+
+def test_phrases_with_words_of_one_letter_are_merged(spark):
+    chosen = ["abc d ef", "ab cd", "a bcd", "bcd e"]
+    texts = {1: "xab cdx ab cd", 2: "a bcd e", 3: "abc d ef a bcd", 4: "b cd", 5: "", 6: None}
+    clean = spark.createDataFrame(list(texts.items()), "doc_id long, clean_text string")
+    table = spark.createDataFrame([(3 if p.count(" ") == 2 else 2, i, p) for i, p in enumerate(chosen)], "n int, rank int, phrase string")
+    merged = {r.doc_id: r.clean_text for r in phrases.merge_phrases(clean, table).collect()}
+    assert merged == {1: "xab_cdx ab_cd", 2: "a_bcd e", 3: "abc_d_ef a_bcd", 4: "b cd", 5: "", 6: None}

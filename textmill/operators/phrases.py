@@ -174,9 +174,9 @@ def merge_phrases(clean: DataFrame, phrases: DataFrame, text: str = "clean_text"
     of the previous one.
 
     The phrase list is bounded (at most ``top`` per length), so it travels as
-    literals.  A phrase can only be in a text that has the same two characters
-    around a space, so one pass over a text's spaces finds the few phrases worth
-    trying.  Words hold no underscores, as cleaning removes them.
+    literals.  A phrase can only be in a text that has the same characters
+    around a space, two on each side or one if a word is that short, so a
+    text's spaces lead to the few phrases worth trying.  Words hold no underscores, as cleaning removes them.
     """
     rows = phrases.orderBy(F.desc("n"), "rank").select("phrase").collect()
     ordered = [r.phrase for r in rows]
@@ -184,11 +184,15 @@ def merge_phrases(clean: DataFrame, phrases: DataFrame, text: str = "clean_text"
         return clean.select("doc_id", F.col(text).alias("clean_text"))
     by_space: dict[str, list[int]] = {}
     for i, phrase in enumerate(ordered):
-        at = phrase.index(" ")
-        by_space.setdefault(phrase[at - 1 : at + 2], []).append(i)
-    found = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit("(?s)(?=([^ ] [^ ]))"), 1))
+        first, second = phrase.split(" ")[:2]
+        side = min(len(first), len(second), 2)
+        by_space.setdefault(f"{first[-side:]} {second[:side]}", []).append(i)
+    sides = sorted({len(key) // 2 for key in by_space})
+    found = F.array_distinct(F.concat(*[F.regexp_extract_all(F.col(text), F.lit(f"(?s)(?=([^ ]{{{n}}} [^ ]{{{n}}}))"), 1) for n in sides]))
     places = F.create_map(*[x for key, at in by_space.items() for x in (F.lit(key), F.array(*map(F.lit, at)))])
-    tried = F.array_sort(F.flatten(F.filter(F.transform(found, lambda key: F.try_element_at(places, key)), lambda at: at.isNotNull())))
+    # A map is searched from its start to its end, a set by hash; most spaces are in neither.
+    known = F.filter(found, lambda key: key.isin(*by_space))
+    tried = F.sort_array(F.flatten(F.transform(known, lambda key: F.try_element_at(places, key))))
     words = F.array(*map(F.lit, ordered))
     merged = F.aggregate(tried, F.col(text), lambda acc, i: F.replace(acc, F.get(words, i), F.translate(F.get(words, i), " ", "_")))
     return clean.select("doc_id", merged.alias("clean_text"))

@@ -179,4 +179,4 @@ def test_phrases_with_words_of_one_letter_are_merged(spark):
     clean = spark.createDataFrame(list(texts.items()), "doc_id long, clean_text string")
     table = spark.createDataFrame([(3 if p.count(" ") == 2 else 2, i, p) for i, p in enumerate(chosen)], "n int, rank int, phrase string")
     merged = {r.doc_id: r.clean_text for r in phrases.merge_phrases(clean, table).collect()}
-    assert merged == {1: "xab_cdx ab_cd", 2: "a_bcd e", 3: "abc_d_ef a_bcd", 4: "b cd", 5: "", 6: None}
+    assert merged == {1: "xab_cdx ab_cd", 2: "a_bcd_e", 3: "abc_d_ef a_bcd", 4: "b cd", 5: "", 6: None}
